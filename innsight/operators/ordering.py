@@ -1,17 +1,21 @@
-"""Positions and top-k within groups.
+"""Positions, running sums and top-k within groups.
 
-``position_within`` numbers the rows of each group in a stated order. A
-plain ``row_number`` window sends every row of one group to one task, which
-stalls when a single key (a corporate guest account, say) holds a large
-share of the rows. Here the rows are range-partitioned on the group key *and*
-the order columns, so a hot group is cut across many tasks; each task numbers
-its own slice, and the slices are then shifted by the number of rows of the
-same group in earlier slices. Only one count per (slice, group) is
-aggregated to compute the shifts, never a whole group.
+``running_within`` computes, for each row, running sums over the rows of its
+group in a stated order (a position is the running sum of 1). A plain window
+partitioned by the group key sends every row of one group to one task, which
+stalls when one key (a corporate guest account, say) holds a large share of
+the rows. Here the rows are range-partitioned on the group key *and* the
+order columns, so a hot group is cut across many tasks ("slices"); each task
+scans its own slice, and each slice is then shifted by the totals of the same
+group in earlier slices.
 
-``top_k_within`` keeps the first k rows per group. Spark plans the filter on
+Slices hold contiguous ranges of (group, order), so a group continues from an
+earlier slice only as the first group of a slice: the table of shifts has at
+most one row per slice, which bounds what is broadcast back to the tasks.
+
+``top_k_within`` keeps the first k rows per group; Spark plans the filter on
 ``row_number() <= k`` with a partial group limit before the shuffle, so only
-k rows per group and task cross the network, whatever the group sizes.
+k rows per group and task cross the network whatever the group sizes.
 """
 
 from __future__ import annotations
@@ -22,39 +26,58 @@ from pyspark.sql import functions as F
 from innsight.session import work_dir
 
 
-def position_within(df: DataFrame, by: list[str], order: list[Column], out_col: str = "position",
-                    slices: int | None = None) -> DataFrame:
-    """Add ``out_col``: 1-based place of each row within its ``by`` group in ``order``.
+def _partition(by: list[str]) -> Window:
+    return Window.partitionBy(*by) if by else Window.partitionBy()
+
+
+def running_within(df: DataFrame, by: list[str], order: list[Column], sums: dict[str, Column],
+                   inclusive: bool = True, slices: int | None = None) -> DataFrame:
+    """Add one column per ``sums`` entry: the running sum of that value within the ``by`` group.
 
-    ``order`` must make the order total within a group (end it with a unique key).
+    The running sum covers the rows before the current one in ``order`` and,
+    when ``inclusive``, the current row too. ``order`` must be total within a
+    group (end it with a unique key). ``by`` may be empty for one global order.
     """
     spark = df.sparkSession
     n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(b) for b in by]
-    sliced = (df.repartitionByRange(n, *keys, *order)
+    vals = {f"__v_{k}": v for k, v in sums.items()}
+    sliced = (df.select("*", *[v.alias(k) for k, v in vals.items()])
+              .repartitionByRange(n, *keys, *order)
               .withColumn("__slice", F.spark_partition_id()))
-    local_w = Window.partitionBy("__slice", *by).orderBy(*order)
+    frame = (Window.unboundedPreceding, 0) if inclusive else (Window.unboundedPreceding, -1)
+    local_w = Window.partitionBy("__slice", *by).orderBy(*order).rowsBetween(*frame)
+    all_w = Window.partitionBy("__slice", *by)
+    local = sliced.select(
+        "*",
+        *[F.coalesce(F.sum(k).over(local_w), F.lit(0)).alias(f"__l{k}") for k in vals],
+        *[F.sum(k).over(all_w).alias(f"__a{k}") for k in vals])
     # Range bounds come from sampling, so two evaluations of the slicing could
-    # cut differently. The numbered slices are written once to the shared
-    # checkpoint folder and both the shift table and the output read them.
+    # cut differently; the scanned slices are written once to the shared
+    # checkpoint folder, and the shift table and the output both read them.
     work_dir(spark)
-    local = sliced.withColumn("__local", F.row_number().over(local_w)).checkpoint(eager=True)
-    # Slices hold contiguous ranges of (group, order), so a group continues
-    # from an earlier slice only as the first group of a slice: at most one
-    # shifted (slice, group) per slice. That table is bounded by the slice
-    # count, which is what makes broadcasting it safe.
-    counts = local.groupBy("__slice", *by).agg(F.count(F.lit(1)).alias("__n"))
-    before = Window.partitionBy(*by).orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)
-    shifts = (counts.withColumn("__offset", F.sum("__n").over(before))
-              .filter(F.col("__offset") > 0)
-              .select(F.col("__slice").alias("__s_slice"),
-                      *[F.col(b).alias(f"__s_{b}") for b in by], "__offset"))
-    cond = local["__slice"] == shifts["__s_slice"]
+    local = local.checkpoint(eager=True)
+    totals = local.groupBy("__slice", *by).agg(*[F.first(f"__a{k}").alias(f"__t{k}") for k in vals])
+    before = _partition(by).orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)
+    first = next(iter(vals))
+    shifts = (totals.select("__slice", *by, *[F.sum(f"__t{k}").over(before).alias(f"__s{k}") for k in vals])
+              .filter(F.col(f"__s{first}").isNotNull())
+              .select(F.col("__slice").alias("__j_slice"), *[F.col(b).alias(f"__j_{b}") for b in by],
+                      *[f"__s{k}" for k in vals]))
+    cond = local["__slice"] == shifts["__j_slice"]
     for b in by:
-        cond = cond & local[b].eqNullSafe(shifts[f"__s_{b}"])
-    out = (local.join(F.broadcast(shifts), cond, "left")
-           .withColumn(out_col, (F.coalesce(F.col("__offset"), F.lit(0)) + F.col("__local")).cast("int")))
-    return out.select(*df.columns, out_col)
+        cond = cond & local[b].eqNullSafe(shifts[f"__j_{b}"])
+    out = local.join(F.broadcast(shifts), cond, "left")
+    results = [(F.coalesce(F.col(f"__s{k}"), F.lit(0)) + F.col(f"__l{k}")).alias(name)
+               for name, k in zip(sums, vals)]
+    return out.select(*df.columns, *results)
+
+
+def position_within(df: DataFrame, by: list[str], order: list[Column], out_col: str = "position",
+                    slices: int | None = None) -> DataFrame:
+    """Add ``out_col``: 1-based place of each row within its ``by`` group in ``order``."""
+    out = running_within(df, by, order, {out_col: F.lit(1)}, slices=slices)
+    return out.withColumn(out_col, F.col(out_col).cast("int"))
 
 
 def top_k_within(df: DataFrame, by: list[str], order: list[Column], k: int,

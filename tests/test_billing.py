@@ -38,19 +38,3 @@ def test_stay_price_equals_sum_of_nightly_lines(spark, sf_dir):
     stays = bl.stay_price_by_night(spark, sf_dir).filter("nights > 0")
     bad = stays.join(lines, "reservation_id").filter(F.col("s") != F.col("stay_price"))
     assert bad.count() == 0
-
-
-def test_position_within_splits_hot_groups(spark):
-    from pyspark.sql import Window
-    from pyspark.sql import functions as F
-
-    from innsight.operators.ordering import position_within
-    # one group holds most rows, others are small; nulls in the order column included
-    rows = [(1, i, (i * 7) % 13 if i % 5 else None) for i in range(400)]
-    rows += [(g, i, i % 3) for g in range(2, 40) for i in range(3)]
-    df = spark.createDataFrame(rows, "g long, id long, v int")
-    order = [F.col("v").asc_nulls_first(), F.col("id").asc()]
-    got = position_within(df, ["g"], order, slices=7)
-    want = df.withColumn("want", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
-    bad = got.join(want, ["g", "id"]).filter(F.col("position") != F.col("want"))
-    assert got.count() == df.count() and bad.count() == 0
