@@ -279,12 +279,13 @@ FROM p
 """.format(d=BATCH_RUN_DATE)
 
 
-def cancellation_effects(spark: SparkSession, source, outcome: DataFrame | None = None):
+def cancellation_effects(spark: SparkSession, source, outcome: DataFrame | None = None,
+                         reservations: DataFrame | None = None, rooms: DataFrame | None = None):
     """(reservations snapshot, refund payment rows, rooms snapshot) after the accepted cancellations."""
     t = tables(spark, source)
     outcome = outcome if outcome is not None else cancellation_detail(spark, source)
     acc = outcome.filter(c("accepted"))
-    res = t.once("reservations")
+    res = reservations if reservations is not None else t.once("reservations")
     done = acc.select("reservation_id", c("cancel_reason").alias("_why"), c("request_ts").alias("_at"),
                       F.lit(True).alias("_cancel"))
     new_res = (res.join(done, "reservation_id", "left")
@@ -300,7 +301,7 @@ def cancellation_effects(spark: SparkSession, source, outcome: DataFrame | None
                        F.lit("Refund").alias("payment_method"), c("request_ts").alias("payment_date"),
                        F.lit("Completed").alias("status")))
     freed = acc.select("room_id").distinct().withColumn("_free", F.lit(True))
-    rooms = t.rooms
+    rooms = rooms if rooms is not None else t.rooms
     new_rooms = (rooms.join(freed, "room_id", "left")
                  .withColumn("status", F.when(c("_free") & (c("status") == "Reserved"), F.lit("Available"))
                              .otherwise(c("status")))
@@ -367,7 +368,8 @@ FROM t
 """
 
 
-def payment_effects(spark: SparkSession, source, outcome: DataFrame | None = None):
+def payment_effects(spark: SparkSession, source, outcome: DataFrame | None = None,
+                    reservations: DataFrame | None = None, customers: DataFrame | None = None):
     """(new payment rows, reservations snapshot, customers snapshot, audit rows) after posting."""
     t = tables(spark, source)
     outcome = outcome if outcome is not None else payment_posting_detail(spark, source)
@@ -377,14 +379,14 @@ def payment_effects(spark: SparkSession, source, outcome: DataFrame | None = Non
                     "payment_method", c("request_ts").alias("payment_date"), F.lit("Completed").alias("status"),
                     F.lit(None).cast("long").alias("processed_by"), c("request_ts").alias("created_at")))
     per_res = acc.groupBy("reservation_id").agg(F.sum("accepted_amount").alias("_add"))
-    res = t.once("reservations")
+    res = reservations if reservations is not None else t.once("reservations")
     new_res = (res.join(per_res, "reservation_id", "left")
                .withColumn("paid_amount", F.when(c("_add").isNotNull(),
                                                  R.money(F.coalesce(c("paid_amount"), R.dec(0)) + c("_add")))
                            .otherwise(c("paid_amount")))
                .select(*res.columns))
     per_cust = acc.groupBy("customer_id").agg(F.sum("accepted_amount").alias("_spent"), F.sum("points").alias("_pts"))
-    cust = t.customers
+    cust = customers if customers is not None else t.customers
     spent = (F.coalesce(c("total_spending"), R.dec(0, 15, 2)) + c("_spent")).cast("decimal(15,2)")
     new_cust = (cust.join(per_cust, "customer_id", "left")
                 .withColumn("loyalty_points", F.when(c("_pts").isNotNull(),
@@ -442,7 +444,8 @@ FROM o
 """
 
 
-def service_order_effects(spark: SparkSession, source, outcome: DataFrame | None = None):
+def service_order_effects(spark: SparkSession, source, outcome: DataFrame | None = None,
+                          reservations: DataFrame | None = None):
     """(new usage rows, reservations snapshot with service charge, tax and total recomputed)."""
     t = tables(spark, source)
     outcome = outcome if outcome is not None else service_order_detail(spark, source)
@@ -452,7 +455,7 @@ def service_order_effects(spark: SparkSession, source, outcome: DataFrame | None
                     c("request_ts").alias("used_date"), F.lit("Completed").alias("status"),
                     c("request_ts").alias("created_at")))
     add = acc.groupBy("reservation_id").agg(F.sum("total_price").alias("_add"))
-    res = t.once("reservations")
+    res = reservations if reservations is not None else t.once("reservations")
     z = R.dec(0)
     svc = R.money(F.coalesce(c("service_charge"), z) + c("_add"))
     net = F.coalesce(c("room_charge"), z) + svc - F.coalesce(c("discount_amount"), z)
@@ -521,7 +524,8 @@ def open_maintenance_requests(spark: SparkSession, source) -> DataFrame:
     return req.groupBy("batch").cogroup(staff.groupBy("batch")).applyInPandas(_assign_group, schema)
 
 
-def maintenance_opening_effects(spark: SparkSession, source, outcome: DataFrame | None = None):
+def maintenance_opening_effects(spark: SparkSession, source, outcome: DataFrame | None = None,
+                                rooms: DataFrame | None = None, employees: DataFrame | None = None):
     """(new request rows, rooms snapshot, employees snapshot) after opening the day's requests."""
     t = tables(spark, source)
     outcome = outcome if outcome is not None else open_maintenance_requests(spark, source)
@@ -532,12 +536,12 @@ def maintenance_opening_effects(spark: SparkSession, source, outcome: DataFrame
                    F.lit("Open").alias("status"), c("request_ts").alias("created_at")))
     urgent = acc.filter(c("priority").isin("Critical", "High"))
     hit_rooms = urgent.select("room_id").distinct().withColumn("_hit", F.lit(True))
-    rooms = t.rooms
+    rooms = rooms if rooms is not None else t.rooms
     new_rooms = (rooms.join(hit_rooms, "room_id", "left")
                  .withColumn("status", F.when(c("_hit") & (c("status") == "Available"), F.lit("Maintenance"))
                              .otherwise(c("status"))).select(*rooms.columns))
     busy = urgent.filter(c("assigned_to").isNotNull()).select(c("assigned_to").alias("employee_id")).distinct()
-    emp = t.employees
+    emp = employees if employees is not None else t.employees
     new_emp = (emp.join(busy.withColumn("_busy", F.lit(True)), "employee_id", "left")
                .withColumn("is_available", F.when(c("_busy"), F.lit(False)).otherwise(c("is_available")))
                .select(*emp.columns))
@@ -604,14 +608,16 @@ FROM o LEFT JOIN rooms r ON r.room_id = o.room_id
 """
 
 
-def maintenance_completion_effects(spark: SparkSession, source, outcome: DataFrame | None = None):
+def maintenance_completion_effects(spark: SparkSession, source, outcome: DataFrame | None = None,
+                                   requests: DataFrame | None = None, rooms: DataFrame | None = None,
+                                   employees: DataFrame | None = None):
     """(requests snapshot, rooms snapshot, employees snapshot) after the accepted completions."""
     t = tables(spark, source)
     outcome = outcome if outcome is not None else completion_detail(spark, source)
     acc = outcome.filter(c("accepted"))
     done = acc.select(c("maintenance_request_id").alias("request_id"), c("actual_cost").alias("_cost"),
                       c("request_ts").alias("_at"), F.lit(True).alias("_done"))
-    mr = t.maintenance_requests
+    mr = requests if requests is not None else t.maintenance_requests
     new_mr = (mr.join(done, "request_id", "left")
               .withColumn("status", F.when(c("_done"), F.lit("Completed")).otherwise(c("status")))
               .withColumn("actual_cost", F.when(c("_done"), c("_cost")).otherwise(c("actual_cost")))
@@ -619,11 +625,11 @@ def maintenance_completion_effects(spark: SparkSession, source, outcome: DataFra
               .select(*mr.columns))
     freed = (acc.filter(c("new_room_status").isNotNull())
              .groupBy("room_id").agg(F.max_by("new_room_status", F.struct("request_ts", "request_id")).alias("_new")))
-    rooms = t.rooms
+    rooms = rooms if rooms is not None else t.rooms
     new_rooms = (rooms.join(freed, "room_id", "left")
                  .withColumn("status", F.coalesce(c("_new"), c("status"))).select(*rooms.columns))
     back = acc.filter(c("assigned_to").isNotNull()).select(c("assigned_to").alias("employee_id")).distinct()
-    emp = t.employees
+    emp = employees if employees is not None else t.employees
     new_emp = (emp.join(back.withColumn("_back", F.lit(True)), "employee_id", "left")
                .withColumn("is_available", F.when(c("_back"), F.lit(True)).otherwise(c("is_available")))
                .select(*emp.columns))
