@@ -58,27 +58,34 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return fs.exists(p)
-
-
 def _read_partitions(spark: SparkSession, base: str, column: str, values: list) -> DataFrame | None:
-    """Read the given partitions of a partitioned Parquet table (only those that exist)."""
-    paths = []
-    for v in values:
-        path = os.path.join(base, f"{column}={NULL_PARTITION if v is None else v}")
-        if _exists(spark, path):
-            paths.append(path)
+    """Read the given partitions of a partitioned Parquet table (only those that exist).
+
+    The table folder is listed once; only the wanted partition folders are read.
+    """
+    fs, root = _fs(spark, base)
+    if not fs.exists(root):
+        return None
+    present = {st.getPath().getName() for st in fs.listStatus(root) if st.isDirectory()}
+    wanted = {f"{column}={NULL_PARTITION if v is None else v}" for v in values}
+    paths = [os.path.join(base, name) for name in sorted(present & wanted)]
     if not paths:
         return None
     return spark.read.option("basePath", base).parquet(*paths)
 
 
-def append_new(batch: DataFrame, batch_id: int, out_dir: str, key: str, date_col: str) -> None:
-    """Append the batch's rows whose ``key`` no earlier batch wrote; idempotent per batch id."""
+def append_new(batch: DataFrame, batch_id: int, out_dir: str, key: str, date_col: str,
+               by_month: bool = False) -> None:
+    """Append the batch's rows whose ``key`` no earlier batch wrote; idempotent per batch id.
+
+    The output is partitioned by the day (or month) of ``date_col``; each
+    partition of a batch is written by one task, so a backfill spanning years
+    writes one file per partition rather than one per task and partition.
+    """
     spark = batch.sparkSession
-    rows = batch.dropDuplicates([key]).withColumn("part_date", F.to_date(F.col(date_col)))
+    day = F.to_date(F.col(date_col))
+    rows = (batch.dropDuplicates([key])
+            .withColumn("part_date", F.trunc(day, "month") if by_month else day))
     dates = [r[0] for r in rows.select("part_date").distinct().collect()]
     if not dates:
         return
@@ -86,7 +93,7 @@ def append_new(batch: DataFrame, batch_id: int, out_dir: str, key: str, date_col
     if earlier is not None:
         seen = earlier.filter(F.col("batch_id") < batch_id).select(key)
         rows = rows.join(seen, key, "left_anti")
-    (rows.withColumn("batch_id", F.lit(batch_id))
+    (rows.withColumn("batch_id", F.lit(batch_id)).repartition("part_date")
      .write.mode("overwrite").options(**DYNAMIC).partitionBy("part_date", "batch_id").parquet(out_dir))
 
 
@@ -127,10 +134,10 @@ class KeyedRecompute:
         touched = sorted(r[0] for r in rows.select("bucket").distinct().collect())
         if not touched:
             return
-        (rows.withColumn("batch_id", F.lit(batch_id))
+        (rows.withColumn("batch_id", F.lit(batch_id)).repartition("bucket")
          .write.mode("overwrite").options(**DYNAMIC).partitionBy("bucket", "batch_id").parquet(self.landed))
         landed = _read_partitions(spark, self.landed, "bucket", touched).drop("bucket", "batch_id")
-        out = self.derive(landed).withColumn("bucket", self._bucket(self.result_key))
+        out = self.derive(landed).withColumn("bucket", self._bucket(self.result_key)).repartition("bucket")
         out.write.mode("overwrite").options(**DYNAMIC).partitionBy("bucket").parquet(self.result)
 
     def read(self, spark: SparkSession) -> DataFrame:

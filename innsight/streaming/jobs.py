@@ -100,7 +100,8 @@ def start_ingest_change_feed(spark: SparkSession, source_dir: str, out_dir: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         checked = CH.checked_changes(batch)
         append_new(checked.filter(c("reason").isNull()).drop("reason"), batch_id, table, "change_id", "changed_at")
-        append_new(checked.filter(c("reason").isNotNull()), batch_id, quarantine, "change_id", "changed_at")
+        append_new(checked.filter(c("reason").isNotNull()), batch_id, quarantine, "change_id", "changed_at",
+                   by_month=True)
 
     run_until_caught_up(table_stream(spark, source_dir, "change_feed", max_files_per_trigger), handle, checkpoint)
 
@@ -117,7 +118,7 @@ def start_payment_audit_log(spark: SparkSession, source_dir: str, out_dir: str,
     table, checkpoint = _paths(out_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        append_new(CH.payment_audit_log_of(batch), batch_id, table, "record_id", "changed_at")
+        append_new(CH.payment_audit_log_of(batch), batch_id, table, "record_id", "changed_at", by_month=True)
 
     run_until_caught_up(table_stream(spark, source_dir, "payments", max_files_per_trigger), handle, checkpoint)
 
@@ -135,7 +136,8 @@ def start_service_usage_alerts(spark: SparkSession, source_dir: str, out_dir: st
     services = tables(spark, source_dir).services
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        append_new(CH.service_usage_alerts_of(batch, services), batch_id, table, "usage_id", "used_date")
+        append_new(CH.service_usage_alerts_of(batch, services), batch_id, table, "usage_id", "used_date",
+                   by_month=True)
 
     run_until_caught_up(table_stream(spark, source_dir, "services_used", max_files_per_trigger), handle, checkpoint)
 
@@ -153,7 +155,8 @@ def start_urgent_maintenance_alerts(spark: SparkSession, source_dir: str, out_di
     rooms = tables(spark, source_dir).rooms
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        append_new(CH.urgent_maintenance_alerts_of(batch, rooms), batch_id, table, "request_id", "created_at")
+        append_new(CH.urgent_maintenance_alerts_of(batch, rooms), batch_id, table, "request_id", "created_at",
+                   by_month=True)
 
     stream = table_stream(spark, source_dir, "maintenance_requests", max_files_per_trigger)
     run_until_caught_up(stream, handle, checkpoint)
