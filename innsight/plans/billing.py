@@ -392,3 +392,8 @@ SELECT coalesce(r.reservation_id, l.reservation_id) AS reservation_id, r.stored_
 FROM r FULL OUTER JOIN l ON l.reservation_id = r.reservation_id
 WHERE r.reservation_id IS NULL OR coalesce(l.ledger_paid, 0) <> r.stored_paid
 """
+
+
+def invoice_texts(spark: SparkSession, source) -> DataFrame:
+    """Printable invoice text of every reservation (header, service lines, totals)."""
+    return render_invoice_text(invoices(spark, source))

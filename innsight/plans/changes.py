@@ -418,3 +418,23 @@ SELECT x.employee_id, x.is_available AS stored_is_available, coalesce(l.v, x.is_
        l.ts AS last_event_at
 FROM employees x LEFT JOIN l ON l.employee_id = x.employee_id
 """
+
+
+def change_feed_quarantine(spark: SparkSession, source) -> DataFrame:
+    """Malformed changes of the change log (one per change_id) with the reason they were set aside."""
+    checked = checked_changes(tables(spark, source).raw("change_feed"))
+    return checked.filter(c("reason").isNotNull()).select("change_id", "entity", "op", "status", "reason")
+
+
+CHANGE_FEED_QUARANTINE_SQL = """
+SELECT change_id, entity, op, status,
+  CASE WHEN entity IS NULL OR entity NOT IN ('reservation', 'room') THEN 'bad_entity'
+       WHEN op IS NULL OR op NOT IN ('INSERT', 'UPDATE', 'DELETE') THEN 'bad_op'
+       WHEN entity = 'room' AND (op <> 'UPDATE' OR status IS NULL) THEN 'bad_room_change'
+       ELSE 'missing_status' END AS reason
+FROM (SELECT DISTINCT * FROM change_feed)
+WHERE NOT (entity IN ('reservation', 'room') AND op IN ('INSERT', 'UPDATE', 'DELETE')
+  AND NOT (entity = 'room' AND (op <> 'UPDATE' OR status IS NULL))
+  AND NOT (entity = 'reservation' AND op IN ('INSERT', 'UPDATE') AND status IS NULL))
+  OR entity IS NULL OR op IS NULL
+"""

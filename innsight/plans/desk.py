@@ -752,3 +752,15 @@ def weekly_shift_plan(spark: SparkSession, source, as_of=SNAPSHOT_AS_OF, lookbac
     return plan.select("employee_id", "department_name", F.date_add(start, c("_day")).alias("shift_date"),
                        c("_slot.start_time").alias("start_time"), c("_slot.end_time").alias("end_time"),
                        F.lit("Scheduled").alias("status"))
+
+
+def no_show_totals(spark: SparkSession, source, run_date=BATCH_RUN_DATE) -> DataFrame:
+    """One row: the number of no-shows of the run and their total penalty."""
+    return no_show_summary(process_no_shows(spark, source, run_date))
+
+
+NO_SHOW_TOTALS_SQL = """
+SELECT count(*) AS no_shows, coalesce(sum(CAST(total_amount * 0.25 AS DECIMAL(10,2))), 0) AS total_penalty
+FROM (SELECT DISTINCT * FROM reservations)
+WHERE check_in_date < DATE '{d}' AND lower(trim(status)) IN ('confirmed', 'pending') AND actual_check_in IS NULL
+""".format(d=BATCH_RUN_DATE)

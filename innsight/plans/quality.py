@@ -461,3 +461,16 @@ SELECT 'services_used', u.usage_id, u.served_by, e.role_level, 30
 FROM (SELECT DISTINCT * FROM services_used) u LEFT JOIN employees e ON e.employee_id = u.served_by
 WHERE u.served_by IS NOT NULL AND (e.employee_id IS NULL OR e.role_level IS NULL OR e.role_level < 30)
 """
+
+
+def ingest_quarantine(spark: SparkSession, source) -> DataFrame:
+    """Rows the cleaning loads of reservations, service usages and payments set aside, with the reason."""
+    parts = [
+        classify_reservations(spark, source).select(F.lit("reservations").alias("table_name"),
+                                                    c("reservation_id").alias("row_id"), "reason"),
+        classify_service_usage(spark, source).select(F.lit("services_used").alias("table_name"),
+                                                     c("usage_id").alias("row_id"), "reason"),
+        classify_payments(spark, source).select(F.lit("payments").alias("table_name"),
+                                                c("payment_id").alias("row_id"), "reason"),
+    ]
+    return _union(parts).filter(c("reason").isNotNull())

@@ -612,3 +612,15 @@ SELECT s.shift_id, s.shift_date, substr(trim(s.start_time), 1, 5) AS start_time,
 FROM (SELECT DISTINCT * FROM employee_shifts) s JOIN employees e ON e.employee_id = s.employee_id
 WHERE s.status = 'Scheduled' AND s.shift_date BETWEEN DATE '{d}' AND DATE '{d}' + INTERVAL 7 DAY
 """.format(d=SNAPSHOT_AS_OF[:10])
+
+
+def payment_reminder_totals(spark: SparkSession, source) -> DataFrame:
+    """One row: how many payment reminders go out and the total they ask for."""
+    return payment_reminder_summary(payment_reminders(spark, source))
+
+
+PAYMENT_REMINDER_TOTALS_SQL = """
+SELECT count(*) AS reminders, coalesce(sum(total_amount - paid_amount), 0) AS total_outstanding
+FROM (SELECT DISTINCT * FROM reservations)
+WHERE total_amount > paid_amount AND lower(trim(status)) NOT IN ('cancelled', 'pending')
+"""
