@@ -85,3 +85,45 @@ def top_k_within(df: DataFrame, by: list[str], order: list[Column], k: int,
     """Keep the first ``k`` rows of each group in ``order``, numbered 1..k."""
     w = Window.partitionBy(*by).orderBy(*order)
     return df.withColumn(out_col, F.row_number().over(w)).filter(F.col(out_col) <= k)
+
+
+def neighbour_within(df: DataFrame, by: list[str], order: list[str], cols: dict[str, str],
+                     step: int = -1, slices: int | None = None) -> DataFrame:
+    """Add the values of the previous (``step=-1``) or next (``step=1``) row of the same group.
+
+    ``cols`` maps output names to source columns; ``order`` lists ascending
+    column names that order a group totally. Rows are range-sliced like
+    ``running_within``; inside a slice the neighbour comes from a window, and
+    the first (or last) row of a group in a slice takes it from the nearest
+    earlier (or later) slice holding the group. Those edge values form a
+    table with at most one row per slice, which is broadcast back.
+    """
+    assert step in (-1, 1)
+    spark = df.sparkSession
+    n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(b) for b in by]
+    sliced = (df.repartitionByRange(n, *keys, *[F.col(o) for o in order])
+              .withColumn("__slice", F.spark_partition_id()))
+    w = Window.partitionBy("__slice", *by).orderBy(*order)
+    near = F.lag if step < 0 else F.lead
+    edge = F.row_number().over(Window.partitionBy("__slice", *by).orderBy(
+        *[F.col(o).asc() if step < 0 else F.col(o).desc() for o in order])) == 1
+    local = sliced.select("*", *[near(src).over(w).alias(f"__n_{out}") for out, src in cols.items()],
+                          edge.alias("__edge"))
+    work_dir(spark)
+    local = local.checkpoint(eager=True)
+    vals = F.struct(*[F.col(src).alias(out) for out, src in cols.items()])
+    ordkey = F.struct(*[F.col(o) for o in order])
+    ends = local.groupBy("__slice", *by).agg(
+        (F.max_by(vals, ordkey) if step < 0 else F.min_by(vals, ordkey)).alias("__end"))
+    across = _partition(by).orderBy("__slice")
+    carry = (ends.select("__slice", *by, near("__end").over(across).alias("__carry"))
+             .filter(F.col("__carry").isNotNull())
+             .select(F.col("__slice").alias("__j_slice"), *[F.col(b).alias(f"__j_{b}") for b in by], "__carry"))
+    cond = local["__slice"] == carry["__j_slice"]
+    for b in by:
+        cond = cond & local[b].eqNullSafe(carry[f"__j_{b}"])
+    out = local.join(F.broadcast(carry), cond, "left")
+    results = [F.when(F.col("__edge"), F.col(f"__carry.{name}")).otherwise(F.col(f"__n_{name}")).alias(name)
+               for name in cols]
+    return out.select(*df.columns, *results)

@@ -23,7 +23,7 @@ c = F.col
 
 def _service_charge_per_reservation(t) -> DataFrame:
     """Sum of all usages of each reservation, whatever their status."""
-    return (t.once("services_used").groupBy("reservation_id")
+    return (t.once("services_used", within="reservation_id").groupBy("reservation_id")
             .agg(F.sum("total_price").alias("service_charge")))
 
 
@@ -63,7 +63,7 @@ def invoice_lines(t) -> DataFrame:
     svc = catalogue(t.services.select("service_id", "service_name"))
     line = F.concat(c("service_name"), F.lit(" x"), F.coalesce(c("quantity").cast("string"), F.lit("")),
                     F.lit(" = $"), c("total_price").cast("string"))
-    lines = (t.once("services_used").join(svc, "service_id")
+    lines = (t.once("services_used", within="reservation_id").join(svc, "service_id")
              .groupBy("reservation_id")
              .agg(F.array_sort(F.collect_list(F.struct(c("usage_id"), line.alias("line")))).alias("ls")))
     return lines.select("reservation_id",

@@ -226,7 +226,7 @@ WHERE r.total_amount > r.paid_amount AND lower(trim(r.status)) NOT IN ('cancelle
 
 def _customer_stats(t) -> DataFrame:
     """Per customer: distinct reservations, completed stays and spend on services."""
-    spend = (t.once("services_used").groupBy("reservation_id")
+    spend = (t.once("services_used", within="reservation_id").groupBy("reservation_id")
              .agg(F.sum("total_price").alias("spend")))
     res = t.once("reservations").select("reservation_id", "customer_id", "status")
     return (res.join(spend, "reservation_id", "left")

@@ -25,10 +25,13 @@ DEFAULT_FROM = "2025-06-01"
 DEFAULT_TO = "2025-06-30"
 
 
-def _completed_usages(t) -> DataFrame:
-    """Completed usages of known services, with their category."""
+def _completed_usages(t, where=None, within: str | None = None) -> DataFrame:
+    """Completed usages (optionally further filtered) of known services, with their category."""
     svc = catalogue(t.services.select("service_id", "service_name", "category_name"))
-    return t.once("services_used", c("status") == "Completed").join(svc, "service_id")
+    cond = c("status") == "Completed"
+    if where is not None:
+        cond = cond & where
+    return t.once("services_used", cond, within=within).join(svc, "service_id")
 
 
 def monthly_revenue_summary(spark: SparkSession, source) -> DataFrame:
@@ -120,7 +123,7 @@ def top_spenders(spark: SparkSession, source, k: int = 10) -> DataFrame:
     """Top ``k`` customers by completed service spending, overall and within each category."""
     t = tables(spark, source)
     res = t.once("reservations").select("reservation_id", "customer_id")
-    per_res = (_completed_usages(t).groupBy("reservation_id", "category_name")
+    per_res = (_completed_usages(t, within="reservation_id").groupBy("reservation_id", "category_name")
                .agg(F.sum("total_price").alias("spend")))
     by_cat = (per_res.join(res, "reservation_id")
               .groupBy(c("category_name").alias("scope"), "customer_id")
@@ -172,8 +175,9 @@ def service_usage_report(spark: SparkSession, source, start_date=DEFAULT_FROM, e
     t = tables(spark, source)
     lo = TF.date_lit(start_date).cast("timestamp_ntz")
     hi = F.date_add(TF.date_lit(end_date), 1).cast("timestamp_ntz")
-    # A half-open timestamp range on the raw column keeps the filter pushable to the scan.
-    use = _completed_usages(t).filter((c("used_date") >= lo) & (c("used_date") < hi))
+    # A half-open timestamp range on the raw column, applied before de-duplication,
+    # reaches the Parquet scan as pushed filters.
+    use = _completed_usages(t, (c("used_date") >= lo) & (c("used_date") < hi))
     per = (use.groupBy("service_name", "category_name")
            .agg(F.sum("quantity").cast("long").alias("quantity"), F.sum("total_price").alias("revenue")))
     order = [c("revenue").desc(), c("service_name").asc(), c("category_name").asc()]

@@ -60,11 +60,17 @@ class Tables:
             self._frames[name] = self.spark.read.schema(schema).parquet(self.path(name))
         return self._frames[name]
 
-    def once(self, name: str, where=None) -> DataFrame:
+    def once(self, name: str, where=None, within: str | None = None) -> DataFrame:
         """One row per key; repeated deliveries of a row collapse to one.
 
         ``where`` filters before the de-duplication: copies are identical, so
         the result is the same, and the filter reaches the Parquet scan.
+
+        ``within`` names a column the caller will group or join on next (say
+        ``reservation_id`` for usages). Copies agree on it, so the rows are
+        hash-partitioned on it once and de-duplicated inside those partitions;
+        the following aggregation or join on that column then needs no second
+        shuffle. Use it only for keys that are not hot.
         """
         df = self.raw(name)
         if where is not None:
@@ -72,6 +78,8 @@ class Tables:
         if name in UNIQUE_TABLES:
             return df
         _, key = TABLES[name]
+        if within:
+            return df.repartition(within).dropDuplicates([within, key])
         return df.dropDuplicates([key])
 
     def __getattr__(self, name: str) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from innsight.operators.ordering import position_within, running_within, top_k_within
+from innsight.operators.ordering import neighbour_within, position_within, running_within, top_k_within
 from innsight.operators.periods import month_over_month
 
 
@@ -61,3 +61,13 @@ def test_month_over_month_skips_gaps(spark):
     df = spark.createDataFrame(rows, "k string, m date, v int")
     got = {(r.k, r.m.month): r.d for r in month_over_month(df, ["k"], "m", "v", "d").collect()}
     assert got == {("a", 1): None, ("a", 2): 5, ("a", 4): None, ("b", 2): None}
+
+
+@pytest.mark.parametrize("step", [-1, 1])
+def test_neighbour_within_matches_lag_and_lead(skewed, step):
+    w = Window.partitionBy("g").orderBy("id")
+    near = F.lag if step < 0 else F.lead
+    got = neighbour_within(skewed, ["g"], ["id"], {"nv": "v", "namt": "amt"}, step=step, slices=6)
+    want = skewed.select("id", near("v").over(w).alias("wv"), near("amt").over(w).alias("wamt"))
+    bad = got.join(want, "id").filter(~F.col("nv").eqNullSafe(F.col("wv")) | ~F.col("namt").eqNullSafe(F.col("wamt")))
+    assert got.count() == skewed.count() and bad.count() == 0
