@@ -5,9 +5,10 @@ batch over the whole log and, in ``innsight.streaming``, over the landed
 changes of the entities a micro-batch touched. Order is always commit order
 (``change_id``), never arrival order, and a redelivered change counts once.
 
-Per-entity sequences (``lag``/``lead`` by change_id) are windows partitioned
-by the entity id; a reservation's life is a handful of changes, and a room's
-status log grows only with time, not with the data volume.
+Per-reservation sequences (previous image by change_id) are windows
+partitioned by the reservation, whose life is a handful of changes; a room's
+status log grows without bound, so its sequence uses the skew-safe
+``neighbour_within`` operator.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from innsight.functions import rules as R
 from innsight.functions import timefns as TF
+from innsight.operators.ordering import neighbour_within
 from innsight.sources.tables import tables
 
 c = F.col
@@ -47,15 +49,19 @@ def _changes(t, entity: str) -> DataFrame:
 # --------------------------------------------------------------------------- rooms
 
 def room_status_history_of(changes: DataFrame) -> DataFrame:
-    """Real status changes of rooms from room updates (one row per change_id, nulls skipped)."""
-    upd = changes.filter((c("entity") == "room") & c("status").isNotNull()).dropDuplicates(["change_id"])
-    w = Window.partitionBy("entity_id").orderBy("change_id")
+    """Real status changes of rooms from room updates (one row per change_id, nulls skipped).
+
+    The previous status comes from the skew-safe neighbour operator: a room's
+    log grows with time, and one busy room must not hold up a single task.
+    """
+    upd = (changes.filter((c("entity") == "room") & c("status").isNotNull()).dropDuplicates(["change_id"])
+           .select("change_id", "entity_id", "status", "changed_at", "changed_by"))
+    prev = neighbour_within(upd, ["entity_id"], ["change_id"], {"old_status": "status"}, step=-1)
     reason = F.lit(DEFAULT_STATUS_REASON)
     for status, text in reversed(list(STATUS_REASONS.items())):
         reason = F.when(c("new_status") == status, F.lit(text)).otherwise(reason)
-    return (upd.select("change_id", c("entity_id").alias("room_id"),
-                       F.lag("status").over(w).alias("old_status"), c("status").alias("new_status"),
-                       "changed_at", "changed_by")
+    return (prev.select("change_id", c("entity_id").alias("room_id"), "old_status", c("status").alias("new_status"),
+                        "changed_at", "changed_by")
             .filter(c("old_status").isNotNull() & (c("old_status") != c("new_status")))
             .withColumn("reason", reason))
 
@@ -98,10 +104,9 @@ def room_turnaround(spark: SparkSession, source) -> DataFrame:
     """Mean hours rooms spend in cleaning before becoming available, per floor and overall."""
     t = tables(spark, source)
     hist = room_status_history_of(t.raw("change_feed"))
-    w = Window.partitionBy("room_id").orderBy("change_id")
-    turns = (hist.select("room_id", "new_status", "changed_at",
-                         F.lead("new_status").over(w).alias("next_status"),
-                         F.lead("changed_at").over(w).alias("next_at"))
+    nxt = neighbour_within(hist.select("room_id", "change_id", "new_status", "changed_at"), ["room_id"],
+                           ["change_id"], {"next_status": "new_status", "next_at": "changed_at"}, step=1)
+    turns = (nxt
              .filter((c("new_status") == "Cleaning") & (c("next_status") == "Available"))
              .select("room_id", TF.hours_between(c("changed_at"), c("next_at")).alias("hours")))
     floors = t.rooms.select("room_id", "floor")
