@@ -397,3 +397,13 @@ WHERE r.reservation_id IS NULL OR coalesce(l.ledger_paid, 0) <> r.stored_paid
 def invoice_texts(spark: SparkSession, source) -> DataFrame:
     """Printable invoice text of every reservation (header, service lines, totals)."""
     return render_invoice_text(invoices(spark, source))
+
+
+def apply_tier_refresh(spark: SparkSession, source, customers: DataFrame | None = None) -> DataFrame:
+    """New customers snapshot with the tier computed from spending for every paying customer."""
+    t = tables(spark, source)
+    cust = customers if customers is not None else t.customers
+    refresh = tier_refresh_on_payment(spark, t).select("customer_id", c("computed_tier").alias("_tier"))
+    return (cust.join(refresh, "customer_id", "left")
+            .withColumn("membership_tier", F.coalesce(c("_tier"), c("membership_tier")))
+            .select(*cust.columns))

@@ -764,3 +764,47 @@ SELECT count(*) AS no_shows, coalesce(sum(CAST(total_amount * 0.25 AS DECIMAL(10
 FROM (SELECT DISTINCT * FROM reservations)
 WHERE check_in_date < DATE '{d}' AND lower(trim(status)) IN ('confirmed', 'pending') AND actual_check_in IS NULL
 """.format(d=BATCH_RUN_DATE)
+
+
+def no_show_effects(spark: SparkSession, source, run_date=BATCH_RUN_DATE, outcome: DataFrame | None = None,
+                    reservations: DataFrame | None = None, customers: DataFrame | None = None,
+                    rooms: DataFrame | None = None):
+    """(reservations snapshot, refund payment rows, customers snapshot, rooms snapshot) after no-shows."""
+    t = tables(spark, source)
+    outcome = outcome if outcome is not None else process_no_shows(spark, t, run_date)
+    res = reservations if reservations is not None else t.once("reservations")
+    hit = outcome.select("reservation_id", F.lit(True).alias("_ns"))
+    new_res = (res.join(hit, "reservation_id", "left")
+               .withColumn("status", F.when(c("_ns"), F.lit("NoShow")).otherwise(c("status")))
+               .select(*res.columns))
+    at = TF.date_lit(run_date).cast("timestamp_ntz")
+    # Only money going back to the guest becomes a refund row; a penalty above
+    # what was paid leaves a balance instead.
+    refunds = (outcome.filter(c("refund_amount") < 0)
+               .withColumn("request_ts", at).withColumn("request_id", c("reservation_id")))
+    refunds = (_new_ids(refunds, t.raw("payments"), "payment_id", "payment_id")
+               .select("payment_id", "reservation_id", "customer_id", c("refund_amount").alias("amount"),
+                       F.lit("Refund").alias("payment_method"), c("request_ts").alias("payment_date"),
+                       F.lit("Completed").alias("status")))
+    pts = outcome.groupBy("customer_id").agg(F.first("points_after").alias("_pts"))
+    cust = customers if customers is not None else t.customers
+    new_cust = (cust.join(pts, "customer_id", "left")
+                .withColumn("loyalty_points", F.coalesce(c("_pts"), c("loyalty_points")))
+                .select(*cust.columns))
+    freed = (outcome.filter(c("room_status_after") == "Available").select("room_id").distinct()
+             .withColumn("_free", F.lit(True)))
+    rm = rooms if rooms is not None else t.rooms
+    new_rooms = (rm.join(freed, "room_id", "left")
+                 .withColumn("status", F.when(c("_free") & c("status").isin("Reserved", "Occupied"),
+                                              F.lit("Available")).otherwise(c("status")))
+                 .select(*rm.columns))
+    return new_res, refunds, new_cust, new_rooms
+
+
+def reserve_arrival_rooms(spark: SparkSession, source, run_date=BATCH_RUN_DATE,
+                          rooms: DataFrame | None = None) -> DataFrame:
+    """New rooms snapshot: rooms of the day's confirmed arrivals become Reserved when Available."""
+    t = tables(spark, source)
+    arrivals = todays_check_ins(spark, t, run_date).select("room_id").withColumn(
+        "check_in_date", TF.date_lit(run_date))
+    return rooms_reserved_for_today(rooms if rooms is not None else t.rooms, arrivals, run_date)

@@ -474,3 +474,9 @@ def ingest_quarantine(spark: SparkSession, source) -> DataFrame:
                                                 c("payment_id").alias("row_id"), "reason"),
     ]
     return _union(parts).filter(c("reason").isNotNull())
+
+
+def write_rule_quarantine(spark: SparkSession, source, out_dir: str) -> None:
+    """Write the rows that break value rules, with their rule names, as a quarantine table by source table."""
+    (check_rule_violations(spark, source).repartition("table_name")
+     .write.mode("overwrite").partitionBy("table_name").parquet(out_dir))

@@ -147,3 +147,23 @@ def test_payment_effects_balance(spark, sf_dir):
     assert pays.agg(F.sum("amount")).first()[0] == accepted
     assert audit.count() == pays.count()
     assert res.count() == desk.tables(spark, sf_dir).once("reservations").count()
+
+
+def test_no_show_effects(spark, sf_dir):
+    outcome = desk.process_no_shows(spark, sf_dir)
+    res, refunds, cust, rooms = desk.no_show_effects(spark, sf_dir, outcome=outcome)
+    ids = {r.reservation_id for r in outcome.select("reservation_id").collect()}
+    marked = {r.reservation_id for r in res.filter("status = 'NoShow'").select("reservation_id").collect()}
+    assert ids <= marked
+    assert refunds.count() == outcome.filter("refund_amount < 0").count()
+    assert refunds.filter("amount >= 0").count() == 0
+    assert cust.filter("loyalty_points < 0").count() <= desk.tables(spark, sf_dir).customers.filter(
+        "loyalty_points < 0").count()
+
+
+def test_arrival_rooms_reserved(spark, sf_dir):
+    arrivals = desk.todays_check_ins(spark, sf_dir)
+    rooms = desk.reserve_arrival_rooms(spark, sf_dir)
+    want = {r.room_id for r in arrivals.filter("room_status_before = 'Available'").collect()}
+    got = {r.room_id for r in rooms.filter("status = 'Reserved'").collect()}
+    assert want <= got
