@@ -84,17 +84,22 @@ def append_new(batch: DataFrame, batch_id: int, out_dir: str, key: str, date_col
     """
     spark = batch.sparkSession
     day = F.to_date(F.col(date_col))
+    # The rows feed a collect and a write: kept for the length of this call only.
     rows = (batch.dropDuplicates([key])
-            .withColumn("part_date", F.trunc(day, "month") if by_month else day))
-    dates = [r[0] for r in rows.select("part_date").distinct().collect()]
-    if not dates:
-        return
-    earlier = _read_partitions(spark, out_dir, "part_date", dates)
-    if earlier is not None:
-        seen = earlier.filter(F.col("batch_id") < batch_id).select(key)
-        rows = rows.join(seen, key, "left_anti")
-    (rows.withColumn("batch_id", F.lit(batch_id)).repartition("part_date")
-     .write.mode("overwrite").options(**DYNAMIC).partitionBy("part_date", "batch_id").parquet(out_dir))
+            .withColumn("part_date", F.trunc(day, "month") if by_month else day)).persist()
+    try:
+        dates = [r[0] for r in rows.select("part_date").distinct().collect()]
+        if not dates:
+            return
+        earlier = _read_partitions(spark, out_dir, "part_date", dates)
+        new = rows
+        if earlier is not None:
+            seen = earlier.filter(F.col("batch_id") < batch_id).select(key)
+            new = rows.join(seen, key, "left_anti")
+        (new.withColumn("batch_id", F.lit(batch_id)).repartition("part_date")
+         .write.mode("overwrite").options(**DYNAMIC).partitionBy("part_date", "batch_id").parquet(out_dir))
+    finally:
+        rows.unpersist()
 
 
 def read_appended(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -130,12 +135,15 @@ class KeyedRecompute:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.withColumn("bucket", self._bucket(self.key))
-        touched = sorted(r[0] for r in rows.select("bucket").distinct().collect())
-        if not touched:
-            return
-        (rows.withColumn("batch_id", F.lit(batch_id)).repartition("bucket")
-         .write.mode("overwrite").options(**DYNAMIC).partitionBy("bucket", "batch_id").parquet(self.landed))
+        rows = batch.withColumn("bucket", self._bucket(self.key)).persist()
+        try:
+            touched = sorted(r[0] for r in rows.select("bucket").distinct().collect())
+            if not touched:
+                return
+            (rows.withColumn("batch_id", F.lit(batch_id)).repartition("bucket")
+             .write.mode("overwrite").options(**DYNAMIC).partitionBy("bucket", "batch_id").parquet(self.landed))
+        finally:
+            rows.unpersist()
         landed = _read_partitions(spark, self.landed, "bucket", touched).drop("bucket", "batch_id")
         out = self.derive(landed).withColumn("bucket", self._bucket(self.result_key)).repartition("bucket")
         out.write.mode("overwrite").options(**DYNAMIC).partitionBy("bucket").parquet(self.result)

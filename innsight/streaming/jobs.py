@@ -98,10 +98,15 @@ def start_ingest_change_feed(spark: SparkSession, source_dir: str, out_dir: str,
     quarantine = os.path.join(out_dir, "quarantine")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        checked = CH.checked_changes(batch)
-        append_new(checked.filter(c("reason").isNull()).drop("reason"), batch_id, table, "change_id", "changed_at")
-        append_new(checked.filter(c("reason").isNotNull()), batch_id, quarantine, "change_id", "changed_at",
-                   by_month=True)
+        # Two sinks read the checked batch: it is computed once and kept for this call.
+        checked = CH.checked_changes(batch).persist()
+        try:
+            append_new(checked.filter(c("reason").isNull()).drop("reason"), batch_id, table, "change_id",
+                       "changed_at")
+            append_new(checked.filter(c("reason").isNotNull()), batch_id, quarantine, "change_id", "changed_at",
+                       by_month=True)
+        finally:
+            checked.unpersist()
 
     run_until_caught_up(table_stream(spark, source_dir, "change_feed", max_files_per_trigger), handle, checkpoint)
 
