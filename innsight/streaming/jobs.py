@@ -17,6 +17,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from innsight.functions import rules as R
 from innsight.plans import changes as CH
 from innsight.session import run_dir
 from innsight.sources.tables import tables
@@ -172,3 +173,22 @@ def urgent_maintenance_alerts(spark: SparkSession, source) -> DataFrame:
     out = run_dir(spark, "urgent_maintenance_alerts")
     start_urgent_maintenance_alerts(spark, tables(spark, source).folder, out)
     return read_appended(spark, _paths(out)[0])
+
+
+# --------------------------------------------------------------------------- tier refresh
+
+def start_tier_refresh_on_payment(spark: SparkSession, source_dir: str, out_dir: str,
+                                  max_files_per_trigger: int | None = None) -> KeyedRecompute:
+    """Refresh the tier of every customer with a completed positive payment, as payments stream in."""
+    customers = tables(spark, source_dir).customers
+    computed = R.tier_from_spending(c("total_spending"))
+
+    def derive(payments: DataFrame) -> DataFrame:
+        payers = payments.filter((c("status") == "Completed") & (c("amount") > 0)).select("customer_id")
+        return (customers.join(payers, "customer_id", "left_semi")
+                .select("customer_id", c("membership_tier").alias("stored_tier"), computed.alias("computed_tier"),
+                        (~computed.eqNullSafe(c("membership_tier"))).alias("changed")))
+
+    job = KeyedRecompute(os.path.join(out_dir, "table"), "customer_id", derive, "customer_id")
+    run_until_caught_up(table_stream(spark, source_dir, "payments", max_files_per_trigger), job, _paths(out_dir)[1])
+    return job

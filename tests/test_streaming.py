@@ -72,3 +72,10 @@ def test_cut_and_restart_do_not_change_the_result(spark, odd_dir, start, batch_f
     want = batch_fn(spark, odd_dir)
     assert got.count() == got.select(key).distinct().count()
     _same(got, want)
+
+
+def test_tier_refresh_stream_equals_batch(spark, odd_dir):
+    from innsight.plans import billing
+    out = tempfile.mkdtemp(prefix="tiers-")
+    got = jobs.start_tier_refresh_on_payment(spark, odd_dir, out).read(spark)
+    _same(got, billing.tier_refresh_on_payment(spark, odd_dir))
