@@ -125,11 +125,13 @@ def top_spenders(spark: SparkSession, source, k: int = 10) -> DataFrame:
     res = t.once("reservations").select("reservation_id", "customer_id")
     per_res = (_completed_usages(t, within="reservation_id").groupBy("reservation_id", "category_name")
                .agg(F.sum("total_price").alias("spend")))
-    by_cat = (per_res.join(res, "reservation_id")
-              .groupBy(c("category_name").alias("scope"), "customer_id")
-              .agg(F.sum("spend").alias("spend")))
-    overall = by_cat.groupBy("customer_id").agg(F.sum("spend").alias("spend")).withColumn("scope", F.lit("ALL"))
-    scores = by_cat.unionByName(overall).withColumn("spend", c("spend").cast("decimal(20,2)"))
+    # One rollup gives both scopes: (customer, category) and (customer) over all categories.
+    scores = (per_res.join(res, "reservation_id")
+              .rollup("customer_id", "category_name")
+              .agg(F.sum("spend").cast("decimal(20,2)").alias("spend"), F.grouping_id().alias("_level"))
+              .filter(c("_level") < 3)
+              .select(F.when(c("_level") == 1, F.lit("ALL")).otherwise(c("category_name")).alias("scope"),
+                      "customer_id", "spend"))
     top = top_k_within(scores, ["scope"], [c("spend").desc(), c("customer_id").asc()], k)
     return top.select("scope", c("position").cast("int").alias("position"), "customer_id", "spend")
 
