@@ -35,9 +35,9 @@ def test_stream_equals_batch(spark, odd_dir, stream_fn, batch_fn):
     _same(stream_fn(spark, odd_dir), batch_fn(spark, odd_dir))
 
 
-def _split_feed(src_dir: str, dst: str, parts: int, seed: int) -> list[str]:
-    """Cut the change log into files in a shuffled order (late and repeated deliveries included)."""
-    table = pq.read_table(os.path.join(src_dir, "change_feed.parquet"))
+def _split_feed(src_dir: str, dst: str, parts: int, seed: int, name: str = "change_feed") -> list[str]:
+    """Cut a table into files in a shuffled order (late and repeated deliveries included)."""
+    table = pq.read_table(os.path.join(src_dir, f"{name}.parquet"))
     order = random.Random(seed).sample(range(table.num_rows), table.num_rows)
     files = []
     for i in range(parts):
@@ -79,3 +79,26 @@ def test_tier_refresh_stream_equals_batch(spark, odd_dir):
     out = tempfile.mkdtemp(prefix="tiers-")
     got = jobs.start_tier_refresh_on_payment(spark, odd_dir, out).read(spark)
     _same(got, billing.tier_refresh_on_payment(spark, odd_dir))
+
+
+@pytest.mark.parametrize("start,batch_fn,name,key", [
+    (jobs.start_ingest_change_feed, ch.ingest_change_feed, "change_feed", "change_id"),
+    (jobs.start_payment_audit_log, ch.payment_audit_log, "payments", "record_id"),
+])
+def test_append_jobs_survive_cuts_and_restarts(spark, odd_dir, start, batch_fn, name, key):
+    from innsight.streaming.incremental import read_appended
+    work = tempfile.mkdtemp(prefix="append-")
+    staging, landing, out = (os.path.join(work, x) for x in ("staging", "landing", "out"))
+    for d in (staging, os.path.join(landing, name)):
+        os.makedirs(d)
+    files = _split_feed(odd_dir, staging, 5, seed=11, name=name)
+    for f in files[:2]:
+        os.rename(f, os.path.join(landing, name, os.path.basename(f)))
+    start(spark, landing, out, max_files_per_trigger=1)
+    for f in files[2:]:
+        os.rename(f, os.path.join(landing, name, os.path.basename(f)))
+    start(spark, landing, out, max_files_per_trigger=1)
+    start(spark, landing, out)
+    got = read_appended(spark, os.path.join(out, "table"))
+    assert got.count() == got.select(key).distinct().count()
+    _same(got, batch_fn(spark, odd_dir))
