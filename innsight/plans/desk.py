@@ -68,9 +68,9 @@ def _first_per_key(df: DataFrame, key: str, eligible: Column, out: str) -> DataF
 
 def _new_ids(rows: DataFrame, existing: DataFrame, key: str, out: str) -> DataFrame:
     """Give rows new keys after the largest existing one, in batch order."""
-    top = existing.agg(F.coalesce(F.max(key), F.lit(0)).alias("_top"))
+    top = existing.agg(F.max(key)).first()[0] or 0
     ranked = position_within(rows, [], _order(), "_pos")
-    return ranked.crossJoin(top).withColumn(out, c("_top") + c("_pos")).drop("_top", "_pos")
+    return ranked.withColumn(out, F.lit(top).cast("long") + c("_pos")).drop("_pos")
 
 
 # --------------------------------------------------------------------------- registrations

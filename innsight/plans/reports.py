@@ -81,15 +81,21 @@ WHERE r.is_active
 
 
 def occupancy_statistics(spark: SparkSession, source, as_of=SNAPSHOT_AS_OF) -> DataFrame:
-    """One row: active rooms, checked-in stays, occupancy percent and their revenue."""
+    """One row: active rooms, checked-in stays, occupancy percent and their revenue.
+
+    Rooms and checked-in stays are stacked and counted in one global aggregate.
+    """
     t = tables(spark, source)
-    rooms = t.rooms.agg(_count_if(c("is_active")).alias("total_rooms"))
+    rooms = t.rooms.select(c("is_active").alias("_room_active"))
     stays = (t.once("reservations", R.status_in(c("status"), "CheckedIn"))
-             .agg(F.count(F.lit(1)).alias("occupied"),
-                  F.sum("total_amount").alias("total_revenue")))
+             .select(F.lit(True).alias("_stay"), "total_amount"))
+    both = rooms.unionByName(stays, allowMissingColumns=True).agg(
+        _count_if(c("_room_active")).alias("total_rooms"),
+        _count_if(c("_stay")).alias("occupied"),
+        F.sum("total_amount").alias("total_revenue"))
     pct = (c("occupied").cast("decimal(20,0)") * 100
            / F.nullif(c("total_rooms"), F.lit(0)).cast("decimal(20,0)"))
-    return rooms.crossJoin(stays).select(
+    return both.select(
         TF.date_lit(TF.as_date(as_of)).alias("report_date"),
         "total_rooms", "occupied",
         pct.try_cast("decimal(5,2)").alias("occupancy_pct"),
