@@ -42,10 +42,6 @@ def _txt(col: Column) -> Column:
     return F.coalesce(col.cast("string"), F.lit(""))
 
 
-def _changes(t, entity: str) -> DataFrame:
-    return t.once("change_feed", c("entity") == entity)
-
-
 # --------------------------------------------------------------------------- rooms
 
 def room_status_history_of(changes: DataFrame) -> DataFrame:
