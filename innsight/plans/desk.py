@@ -161,7 +161,7 @@ def booking_detail(spark: SparkSession, source) -> DataFrame:
     valid = req.filter(good_dates)
     lo, hi = date_bounds(valid, "check_in_date", "check_out_date")
     clash = (conflicting_requests(valid, holding_reservations(t, lo, hi)) if lo is not None
-             else valid.select("request_id").limit(0)).withColumn("_clash", F.lit(True))
+             else valid.select("request_id").filter(F.lit(False))).withColumn("_clash", F.lit(True))
     cust = t.customers.select("customer_id", "membership_tier", F.lit(True).alias("_cust"))
     types = catalogue(t.room_types.select("type_id", "base_price"))
     rooms = (t.rooms.select("room_id", "is_active", c("status").alias("_room_status"), "type_id")
