@@ -31,13 +31,17 @@ def _partition(by: list[str]) -> Window:
 
 
 def running_within(df: DataFrame, by: list[str], order: list[Column], sums: dict[str, Column],
-                   inclusive: bool = True, slices: int | None = None) -> DataFrame:
-    """Add one column per ``sums`` entry: the running sum of that value within the ``by`` group.
-
-    The running sum covers the rows before the current one in ``order`` and,
-    when ``inclusive``, the current row too. ``order`` must be total within a
-    group (end it with a unique key). ``by`` may be empty for one global order.
+                   inclusive: bool = True, slices: int | None = None, agg: str = "sum") -> DataFrame:
+    """Add one column per ``sums`` entry: the running sum (or max) of that value within the ``by`` group.
+
+    The running value covers the rows before the current one in ``order``
+    and, when ``inclusive``, the current row too. ``order`` must be total
+    within a group (end it with a unique key). ``by`` may be empty for one
+    global order. With ``agg="sum"`` an empty frame gives 0; with
+    ``agg="max"`` it gives null.
     """
+    assert agg in ("sum", "max")
+    fold = F.sum if agg == "sum" else F.max
     spark = df.sparkSession
     n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(b) for b in by]
@@ -50,8 +54,8 @@ def running_within(df: DataFrame, by: list[str], order: list[Column], sums: dict
     all_w = Window.partitionBy("__slice", *by)
     local = sliced.select(
         "*",
-        *[F.coalesce(F.sum(k).over(local_w), F.lit(0)).alias(f"__l{k}") for k in vals],
-        *[F.sum(k).over(all_w).alias(f"__a{k}") for k in vals])
+        *[fold(k).over(local_w).alias(f"__l{k}") for k in vals],
+        *[fold(k).over(all_w).alias(f"__a{k}") for k in vals])
     # Range bounds come from sampling, so two evaluations of the slicing could
     # cut differently; the scanned slices are written once to the shared
     # checkpoint folder, and the shift table and the output both read them.
@@ -59,17 +63,21 @@ def running_within(df: DataFrame, by: list[str], order: list[Column], sums: dict
     local = local.checkpoint(eager=True)
     totals = local.groupBy("__slice", *by).agg(*[F.first(f"__a{k}").alias(f"__t{k}") for k in vals])
     before = _partition(by).orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)
-    first = next(iter(vals))
-    shifts = (totals.select("__slice", *by, *[F.sum(f"__t{k}").over(before).alias(f"__s{k}") for k in vals])
-              .filter(F.col(f"__s{first}").isNotNull())
+    earlier = F.count(F.lit(1)).over(before)
+    shifts = (totals.select("__slice", *by, earlier.alias("__e"),
+                            *[fold(f"__t{k}").over(before).alias(f"__s{k}") for k in vals])
+              .filter(F.col("__e") > 0)
               .select(F.col("__slice").alias("__j_slice"), *[F.col(b).alias(f"__j_{b}") for b in by],
                       *[f"__s{k}" for k in vals]))
     cond = local["__slice"] == shifts["__j_slice"]
     for b in by:
         cond = cond & local[b].eqNullSafe(shifts[f"__j_{b}"])
     out = local.join(F.broadcast(shifts), cond, "left")
-    results = [(F.coalesce(F.col(f"__s{k}"), F.lit(0)) + F.col(f"__l{k}")).alias(name)
-               for name, k in zip(sums, vals)]
+    if agg == "sum":
+        results = [(F.coalesce(F.col(f"__s{k}"), F.lit(0)) + F.coalesce(F.col(f"__l{k}"), F.lit(0))).alias(name)
+                   for name, k in zip(sums, vals)]
+    else:
+        results = [F.greatest(F.col(f"__s{k}"), F.col(f"__l{k}")).alias(name) for name, k in zip(sums, vals)]
     return out.select(*df.columns, *results)
 
 

@@ -11,7 +11,8 @@ earlier requests, the dependency is expressed set-wise where a closed form
 exists: first-wins checks become one aggregate per key, balance clamping and
 tier progression become running sums (``operators.ordering``). Two
 dependencies are genuinely sequential and run as grouped pandas functions:
-greedy acceptance of overlapping bookings (grouped per room) and
+greedy acceptance of overlapping bookings (grouped per room and run of
+overlapping stays) and
 least-loaded assignment of new maintenance requests (one shared staff pool).
 """
 
@@ -176,10 +177,20 @@ def booking_detail(spark: SparkSession, source) -> DataFrame:
     ])
     q = q.withColumn("_pre", pre)
     # Bookings that passed every check against the snapshot still compete with
-    # each other for their room: accepted greedily in batch order, per room.
-    greedy = (q.filter(c("_pre").isNull())
-              .select("request_id", "request_ts", "room_id", "check_in_date", "check_out_date")
-              .groupBy("room_id").applyInPandas(_greedy_accept, "request_id long, ok boolean"))
+    # each other for their room: accepted greedily in batch order. Only
+    # overlapping stays can affect each other, so a room's candidates are cut
+    # into components of overlapping stays (a new component starts where a
+    # check-in reaches no earlier check-out) and each component is one group;
+    # a room flooded with requests for different dates is spread over many.
+    cand = (q.filter(c("_pre").isNull())
+            .select("request_id", "request_ts", "room_id", "check_in_date", "check_out_date"))
+    span = [c("check_in_date").asc(), c("check_out_date").asc(), c("request_id").asc()]
+    reach = running_within(cand, ["room_id"], span, {"_reach": c("check_out_date")}, inclusive=False, agg="max")
+    starts = reach.withColumn(
+        "_start", F.when(c("_reach").isNull() | (c("check_in_date") >= c("_reach")), 1).otherwise(0))
+    comps = running_within(starts, ["room_id"], span, {"_component": c("_start")})
+    greedy = (comps.select("request_id", "request_ts", "room_id", "_component", "check_in_date", "check_out_date")
+              .groupBy("room_id", "_component").applyInPandas(_greedy_accept, "request_id long, ok boolean"))
     q = q.join(greedy, "request_id", "left")
     reason = F.coalesce(c("_pre"), F.when(~c("ok"), F.lit("conflict")))
     ok = reason.isNull()

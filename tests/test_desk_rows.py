@@ -110,3 +110,22 @@ def test_assignment_edge_cases(spark):
     assert out[3].assigned_to == 2
     assert out[4].assigned_to == 1 and out[5].assigned_to == 1
     assert out[4].assigned_name == "E One"
+
+
+def test_hot_room_matches_plain_greedy(spark):
+    # Many requests for one room, overlapping in runs, with tied timestamps.
+    t0 = TS(2025, 7, 1, 9, 0)
+    requests = []
+    for i in range(80):
+        start = D(2025, 8, 1) + dt.timedelta(days=(i * 7) % 45)
+        nights = 1 + (i * 5) % 4
+        requests.append(book(1000 + i, t0 + dt.timedelta(seconds=(i * 13) % 9), 1 + i % 2, 10, start,
+                             start + dt.timedelta(days=nights)))
+    out = {r.request_id: r.accepted for r in desk.book_rooms(spark, base_tables(spark, requests, [])).collect()}
+    taken, want = [], {}
+    for r in sorted(requests, key=lambda r: (r["request_ts"], r["request_id"])):
+        ok = all(not (r["check_in_date"] < b and a < r["check_out_date"]) for a, b in taken)
+        want[r["request_id"]] = ok
+        if ok:
+            taken.append((r["check_in_date"], r["check_out_date"]))
+    assert out == want and 1 < sum(want.values()) < len(want)

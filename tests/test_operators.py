@@ -71,3 +71,12 @@ def test_neighbour_within_matches_lag_and_lead(skewed, step):
     want = skewed.select("id", near("v").over(w).alias("wv"), near("amt").over(w).alias("wamt"))
     bad = got.join(want, "id").filter(~F.col("nv").eqNullSafe(F.col("wv")) | ~F.col("namt").eqNullSafe(F.col("wamt")))
     assert got.count() == skewed.count() and bad.count() == 0
+
+
+@pytest.mark.parametrize("inclusive", [True, False])
+def test_running_max_matches_window(skewed, inclusive):
+    frame = (Window.unboundedPreceding, 0) if inclusive else (Window.unboundedPreceding, -1)
+    w = Window.partitionBy("g").orderBy(*order()).rowsBetween(*frame)
+    got = running_within(skewed, ["g"], order(), {"top": F.col("v")}, inclusive=inclusive, slices=5, agg="max")
+    want = skewed.withColumn("want", F.max("v").over(w))
+    assert got.join(want, "id").filter(~F.col("top").eqNullSafe(F.col("want"))).count() == 0
