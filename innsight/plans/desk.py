@@ -152,7 +152,11 @@ def _greedy_accept(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"request_id": pdf["request_id"].to_numpy(), "ok": ok})
 
 
-def booking_detail(spark: SparkSession, source) -> DataFrame:
+#: Largest number of one room's candidate bookings handled as a single group.
+MAX_GROUP_ROWS = 200_000
+
+
+def booking_detail(spark: SparkSession, source, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
     """Accept or reject the day's booking requests and price the accepted stays."""
     t = tables(spark, source)
     req = _requests(t, "book").select("request_id", "request_ts", "customer_id", "room_id", "check_in_date",
@@ -177,20 +181,27 @@ def booking_detail(spark: SparkSession, source) -> DataFrame:
     ])
     q = q.withColumn("_pre", pre)
     # Bookings that passed every check against the snapshot still compete with
-    # each other for their room: accepted greedily in batch order. Only
-    # overlapping stays can affect each other, so a room's candidates are cut
-    # into components of overlapping stays (a new component starts where a
-    # check-in reaches no earlier check-out) and each component is one group;
-    # a room flooded with requests for different dates is spread over many.
+    # each other for their room: accepted greedily in batch order, one group
+    # per room. The largest group is measured first; a room whose candidates
+    # exceed ``max_group_rows`` is cut into runs of overlapping stays (only
+    # overlapping stays can affect each other; a new run starts where a
+    # check-in reaches no earlier check-out), found with the skew-safe
+    # running max and running count, and each run is one group.
     cand = (q.filter(c("_pre").isNull())
             .select("request_id", "request_ts", "room_id", "check_in_date", "check_out_date"))
-    span = [c("check_in_date").asc(), c("check_out_date").asc(), c("request_id").asc()]
-    reach = running_within(cand, ["room_id"], span, {"_reach": c("check_out_date")}, inclusive=False, agg="max")
-    starts = reach.withColumn(
-        "_start", F.when(c("_reach").isNull() | (c("check_in_date") >= c("_reach")), 1).otherwise(0))
-    comps = running_within(starts, ["room_id"], span, {"_component": c("_start")})
-    greedy = (comps.select("request_id", "request_ts", "room_id", "_component", "check_in_date", "check_out_date")
-              .groupBy("room_id", "_component").applyInPandas(_greedy_accept, "request_id long, ok boolean"))
+    biggest = cand.groupBy("room_id").count().agg(F.max("count")).first()[0] or 0
+    schema = "request_id long, ok boolean"
+    if biggest <= max_group_rows:
+        greedy = cand.groupBy("room_id").applyInPandas(_greedy_accept, schema)
+    else:
+        span = [c("check_in_date").asc(), c("check_out_date").asc(), c("request_id").asc()]
+        reach = running_within(cand, ["room_id"], span, {"_reach": c("check_out_date")}, inclusive=False,
+                               agg="max")
+        starts = reach.withColumn(
+            "_start", F.when(c("_reach").isNull() | (c("check_in_date") >= c("_reach")), 1).otherwise(0))
+        runs = running_within(starts, ["room_id"], span, {"_run": c("_start")})
+        greedy = (runs.select("request_id", "request_ts", "room_id", "_run", "check_in_date", "check_out_date")
+                  .groupBy("room_id", "_run").applyInPandas(_greedy_accept, schema))
     q = q.join(greedy, "request_id", "left")
     reason = F.coalesce(c("_pre"), F.when(~c("ok"), F.lit("conflict")))
     ok = reason.isNull()

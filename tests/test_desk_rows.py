@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
+
 from innsight.plans import desk
 from innsight.sources.schemas import TABLES
 
@@ -112,7 +114,8 @@ def test_assignment_edge_cases(spark):
     assert out[4].assigned_name == "E One"
 
 
-def test_hot_room_matches_plain_greedy(spark):
+@pytest.mark.parametrize("max_group_rows", [10, 1_000])
+def test_hot_room_matches_plain_greedy(spark, max_group_rows):
     # Many requests for one room, overlapping in runs, with tied timestamps.
     t0 = TS(2025, 7, 1, 9, 0)
     requests = []
@@ -121,7 +124,8 @@ def test_hot_room_matches_plain_greedy(spark):
         nights = 1 + (i * 5) % 4
         requests.append(book(1000 + i, t0 + dt.timedelta(seconds=(i * 13) % 9), 1 + i % 2, 10, start,
                              start + dt.timedelta(days=nights)))
-    out = {r.request_id: r.accepted for r in desk.book_rooms(spark, base_tables(spark, requests, [])).collect()}
+    tabs = base_tables(spark, requests, [])
+    out = {r.request_id: r.accepted for r in desk.booking_detail(spark, tabs, max_group_rows).collect()}
     taken, want = [], {}
     for r in sorted(requests, key=lambda r: (r["request_ts"], r["request_id"])):
         ok = all(not (r["check_in_date"] < b and a < r["check_out_date"]) for a, b in taken)
