@@ -11,8 +11,8 @@ earlier requests, the dependency is expressed set-wise where a closed form
 exists: first-wins checks become one aggregate per key, balance clamping and
 tier progression become running sums (``operators.ordering``). Two
 dependencies are genuinely sequential and run as grouped pandas functions:
-greedy acceptance of overlapping bookings (grouped per room and run of
-overlapping stays) and
+greedy acceptance of overlapping bookings (grouped per room, or per run of
+overlapping stays when a room's group is measured above a bound) and
 least-loaded assignment of new maintenance requests (one shared staff pool).
 """
 
