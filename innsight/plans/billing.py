@@ -407,3 +407,18 @@ def apply_tier_refresh(spark: SparkSession, source, customers: DataFrame | None
     return (cust.join(refresh, "customer_id", "left")
             .withColumn("membership_tier", F.coalesce(c("_tier"), c("membership_tier")))
             .select(*cust.columns))
+
+
+INVOICE_TEXTS_SQL = """
+WITH i AS (""" + INVOICES_SQL + """)
+SELECT reservation_id, concat_ws(chr(13),
+  'INVOICE #' || CAST(reservation_id AS VARCHAR),
+  'Guest: ' || coalesce(guest_name, ''),
+  'Room: ' || coalesce(room_number, ''),
+  'Stay: ' || CAST(check_in_date AS VARCHAR) || ' - ' || CAST(check_out_date AS VARCHAR),
+  CASE WHEN service_lines <> '' THEN 'Services:' || chr(13) || service_lines END,
+  'Total: $' || coalesce(CAST(total_amount AS VARCHAR), ''),
+  'Paid: $' || coalesce(CAST(paid_amount AS VARCHAR), ''),
+  'Balance: $' || coalesce(CAST(balance AS VARCHAR), '')) AS invoice_text
+FROM i
+"""

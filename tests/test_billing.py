@@ -22,6 +22,7 @@ CASES = [
     (bl.loyalty_tier_upgrades, bl.LOYALTY_TIER_UPGRADES_SQL),
     (bl.tier_refresh_on_payment, bl.TIER_REFRESH_ON_PAYMENT_SQL),
     (bl.paid_amount_reconciliation, bl.PAID_AMOUNT_RECONCILIATION_SQL),
+    (bl.invoice_texts, bl.INVOICE_TEXTS_SQL),
 ]
 
 
