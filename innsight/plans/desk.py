@@ -830,3 +830,22 @@ def reserve_arrival_rooms(spark: SparkSession, source, run_date=BATCH_RUN_DATE,
     arrivals = todays_check_ins(spark, t, run_date).select("room_id").withColumn(
         "check_in_date", TF.date_lit(run_date))
     return rooms_reserved_for_today(rooms if rooms is not None else t.rooms, arrivals, run_date)
+
+
+WEEKLY_SHIFT_PLAN_SQL = """
+WITH e AS (SELECT employee_id, department_name FROM employees WHERE is_active),
+     r AS (SELECT DISTINCT * FROM employee_shifts
+           WHERE shift_date >= DATE '{d}' - INTERVAL 28 DAY AND shift_date <= DATE '{d}'),
+     sl AS (SELECT DISTINCT e.department_name, substr(trim(r.start_time), 1, 5) AS st, substr(trim(r.end_time), 1, 5) AS en
+            FROM r JOIN e ON e.employee_id = r.employee_id),
+     sr AS (SELECT *, row_number() OVER (PARTITION BY department_name ORDER BY st, en) AS k,
+              count(*) OVER (PARTITION BY department_name) AS n FROM sl),
+     staff AS (SELECT employee_id, department_name,
+                 row_number() OVER (PARTITION BY department_name ORDER BY employee_id) AS i FROM e),
+     days AS (SELECT range AS day FROM range(7)),
+     monday AS (SELECT CAST(DATE '{d}' + INTERVAL (8 - isodow(DATE '{d}')) DAY AS DATE) AS m)
+SELECT staff.employee_id, staff.department_name, CAST(monday.m + INTERVAL (days.day) DAY AS DATE) AS shift_date,
+       sr.st AS start_time, sr.en AS end_time, 'Scheduled' AS status
+FROM staff CROSS JOIN days CROSS JOIN monday
+JOIN sr ON sr.department_name = staff.department_name AND sr.k = ((staff.i - 1 + days.day) % sr.n) + 1
+""".replace("{d}", SNAPSHOT_AS_OF[:10])

@@ -19,6 +19,7 @@ CASES = [
     (desk.complete_maintenance_requests, desk.COMPLETE_MAINTENANCE_REQUESTS_SQL),
     (desk.process_no_shows, desk.PROCESS_NO_SHOWS_SQL),
     (desk.todays_check_ins, desk.TODAYS_CHECK_INS_SQL),
+    (desk.weekly_shift_plan, desk.WEEKLY_SHIFT_PLAN_SQL),
 ]
 
 
