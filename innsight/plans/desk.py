@@ -18,14 +18,12 @@ least-loaded assignment of new maintenance requests (one shared staff pool).
 
 from __future__ import annotations
 
-import heapq
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from innsight.functions import rules as R
 from innsight.functions import timefns as TF
+from innsight.operators.grouped import assign_least_loaded, greedy_accept
 from innsight.operators.intervals import date_bounds
 from innsight.operators.joins import catalogue
 from innsight.operators.ordering import position_within, running_within
@@ -139,19 +137,6 @@ def new_customers(spark: SparkSession, source, outcome: DataFrame | None = None)
 
 # --------------------------------------------------------------------------- bookings
 
-def _greedy_accept(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Accept one room's candidate bookings in batch order unless they overlap an accepted one."""
-    pdf = pdf.sort_values(["request_ts", "request_id"], kind="mergesort")
-    taken: list[tuple] = []
-    ok = []
-    for ci, co in zip(pdf["check_in_date"], pdf["check_out_date"]):
-        free = all(not (ci < t_out and t_in < co) for t_in, t_out in taken)
-        ok.append(free)
-        if free:
-            taken.append((ci, co))
-    return pd.DataFrame({"request_id": pdf["request_id"].to_numpy(), "ok": ok})
-
-
 #: Largest number of one room's candidate bookings handled as a single group.
 MAX_GROUP_ROWS = 200_000
 
@@ -192,7 +177,7 @@ def booking_detail(spark: SparkSession, source, max_group_rows: int = MAX_GROUP_
     biggest = cand.groupBy("room_id").count().agg(F.max("count")).first()[0] or 0
     schema = "request_id long, ok boolean"
     if biggest <= max_group_rows:
-        greedy = cand.groupBy("room_id").applyInPandas(_greedy_accept, schema)
+        greedy = cand.groupBy("room_id").applyInPandas(greedy_accept, schema)
     else:
         span = [c("check_in_date").asc(), c("check_out_date").asc(), c("request_id").asc()]
         reach = running_within(cand, ["room_id"], span, {"_reach": c("check_out_date")}, inclusive=False,
@@ -201,7 +186,7 @@ def booking_detail(spark: SparkSession, source, max_group_rows: int = MAX_GROUP_
             "_start", F.when(c("_reach").isNull() | (c("check_in_date") >= c("_reach")), 1).otherwise(0))
         runs = running_within(starts, ["room_id"], span, {"_run": c("_start")})
         greedy = (runs.select("request_id", "request_ts", "room_id", "_run", "check_in_date", "check_out_date")
-                  .groupBy("room_id", "_run").applyInPandas(_greedy_accept, schema))
+                  .groupBy("room_id", "_run").applyInPandas(greedy_accept, schema))
     q = q.join(greedy, "request_id", "left")
     reason = F.coalesce(c("_pre"), F.when(~c("ok"), F.lit("conflict")))
     ok = reason.isNull()
@@ -493,35 +478,6 @@ def service_order_effects(spark: SparkSession, source, outcome: DataFrame | None
 
 # --------------------------------------------------------------------------- maintenance
 
-def _assign_least_loaded(reqs: pd.DataFrame, staff: pd.DataFrame) -> pd.DataFrame:
-    """Assign requests in batch order to the least-loaded candidate; urgent ones take their assignee out."""
-    heap = [(int(r.load), r.hire_date, int(r.employee_id), r.full_name) for r in staff.itertuples()]
-    heapq.heapify(heap)
-    reqs = reqs.sort_values(["request_ts", "request_id"], kind="mergesort")
-    out = []
-    for r in reqs.itertuples():
-        if not r.known_room:
-            out.append((r.request_id, r.room_id, False, None, None, None))
-            continue
-        priority = r.priority if isinstance(r.priority, str) else "Medium"
-        if heap:
-            load, hire, emp, name = heapq.heappop(heap)
-            if priority not in ("Critical", "High"):
-                heapq.heappush(heap, (load + 1, hire, emp, name))
-            out.append((r.request_id, r.room_id, True, priority, emp, name))
-        else:
-            out.append((r.request_id, r.room_id, True, priority, None, UNASSIGNED_TEXT))
-    frame = pd.DataFrame(out, columns=["request_id", "room_id", "accepted", "priority", "assigned_to",
-                                       "assigned_name"])
-    for col in ("request_id", "room_id", "assigned_to"):
-        frame[col] = frame[col].astype("Int64")
-    return frame
-
-
-def _assign_group(key, reqs: pd.DataFrame, staff: pd.DataFrame) -> pd.DataFrame:
-    return _assign_least_loaded(reqs, staff)
-
-
 def open_maintenance_requests(spark: SparkSession, source) -> DataFrame:
     """Open the day's maintenance requests, each assigned to the least-loaded available maintenance employee.
 
@@ -543,7 +499,13 @@ def open_maintenance_requests(spark: SparkSession, source) -> DataFrame:
                      F.coalesce(c("load"), F.lit(0)).cast("long").alias("load"), F.lit(1).alias("batch")))
     schema = ("request_id long, room_id long, accepted boolean, priority string, assigned_to long, "
               "assigned_name string")
-    return req.groupBy("batch").cogroup(staff.groupBy("batch")).applyInPandas(_assign_group, schema)
+    text = UNASSIGNED_TEXT
+
+    def assign(key, reqs, candidates):
+        # Defined here so it travels to the executors by value, with the text it needs.
+        return assign_least_loaded(reqs, candidates, text)
+
+    return req.groupBy("batch").cogroup(staff.groupBy("batch")).applyInPandas(assign, schema)
 
 
 def maintenance_opening_effects(spark: SparkSession, source, outcome: DataFrame | None = None,
