@@ -97,7 +97,7 @@ def fragments(batches: Iterator[pa.RecordBatch], n: int, count: int) -> Iterator
                 ["fragment", "keys", "held", "grams"])
 
 
-def shared_grams(pdf: pd.DataFrame) -> pd.DataFrame:
+def shared_grams(pdf: pd.DataFrame, buckets: int) -> pd.DataFrame:
     """Per set, its n-grams of one fragment that another set has as well."""
     keys = np.concatenate([np.frombuffer(x, np.int64) for x in pdf["keys"]])
     held = np.concatenate([np.frombuffer(x, "<u4") for x in pdf["held"]])
@@ -110,14 +110,28 @@ def shared_grams(pdf: pd.DataFrame) -> pd.DataFrame:
     grams = np.zeros((len(raw), 8), np.uint8)
     grams[:, :TOKEN_BYTES] = raw
     grams = grams.view("<i8").ravel() | (int(pdf["fragment"].iloc[0]) << (8 * TOKEN_BYTES))
-    order = np.argsort(grams, kind="stable")
+    order = np.argsort(grams)
     ranked = grams[order]
     same = ranked[1:] == ranked[:-1]
     shared = np.zeros(len(grams), bool)
     shared[order] = np.append(same, False) | np.append(False, same)
     owner, grams = owner[shared], grams[shared]
-    cuts = np.flatnonzero(np.append(True, owner[1:] != owner[:-1])) if len(owner) else np.zeros(0, int)
-    return pd.DataFrame({"set_key": keys[owner[cuts]], "grams": np.split(grams, cuts[1:]) if len(cuts) else []})
+    # Sent on in one packed row per bucket of sets, in the order of the sets.
+    bucket = np.mod(keys[owner], buckets)
+    order = np.argsort(bucket, kind="stable")
+    cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
+    return pd.DataFrame([(k, keys[owner[at]].tobytes(), grams[at].tobytes()) for k in range(buckets)
+                         if len(at := order[cuts[k]:cuts[k + 1]])], columns=["bucket", "keys", "grams"])
+
+
+def gathered(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Each set of a bucket with all n-grams that it shares."""
+    keys = np.frombuffer(b"".join(pdf["keys"]), np.int64)
+    grams = np.frombuffer(b"".join(pdf["grams"]), np.int64)
+    order = np.argsort(keys, kind="stable")
+    keys, grams = keys[order], grams[order]
+    cuts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    return pd.DataFrame({"set_key": keys[cuts], "grams": np.split(grams, cuts[1:])})
 
 
 def _at_least(percent: int, overlap: Column, a: Column, b: Column) -> Column:
@@ -127,7 +141,8 @@ def _at_least(percent: int, overlap: Column, a: Column, b: Column) -> Column:
 
 def _overlaps(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) that are similar: overlaps are counted per fragment and summed per pair."""
-    parts = sets.select("set_key", "n_shingles", F.explode(F.transform(
+    asked = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
+    parts = sets.join(asked, "set_key").select("set_key", "n_shingles", F.explode(F.transform(
         F.sequence(F.lit(0), F.lit(OVERLAP_FRAGMENTS - 1)),
         lambda f: F.struct(f.alias("f"), F.filter("grams", lambda g: F.pmod(g, F.lit(OVERLAP_FRAGMENTS)) == f)
                            .alias("grams")))).alias("part")).select("set_key", "n_shingles", "part.*")
@@ -139,37 +154,46 @@ def _overlaps(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def prefixes(batches: Iterator[pd.DataFrame], percent: int, common: np.ndarray) -> Iterator[pd.DataFrame]:
-    """The first n-grams of each set, of which similar sets share one, and the set's parity vector.
+    """The first n-grams of each set, of which similar sets share one.
 
     The order is by hash with common n-grams last. An n-gram that no other set has can't be shared
     and comes before all, so it uses up places.
     """
     for pdf in batches:
-        gram, key, size, parity = [], [], [], []
+        gram, key, size = [], [], []
         for k, n, grams in zip(pdf["set_key"], pdf["n_shingles"], pdf["grams"]):
             grams = np.asarray(grams, np.int64)
             cell = grams & (len(common) * 8 - 1)
             late = (common[cell >> 3] >> (cell & 7)) & 1
             places = int(n) - -(-percent * int(n) // 100) + 1 - (int(n) - len(grams))
             chosen = grams[np.lexsort((grams, late))[:max(0, places)]]
-            bits = np.bincount(mixed(grams.view(np.uint64)) % np.uint64(64 * PARITY_WORDS), minlength=64 * PARITY_WORDS) & 1
             gram.append(chosen)
             key.append(np.full(len(chosen), k))
             size.append(np.full(len(chosen), n))
-            parity += [np.packbits(bits.astype(bool)).view(np.int64)] * len(chosen)
         if gram and sum(map(len, gram)):
             yield pd.DataFrame({"gram": np.concatenate(gram), "set_key": np.concatenate(key),
-                                "n_shingles": np.concatenate(size)} |
-                               {f"p{i}": np.array([p[i] for p in parity]) for i in range(PARITY_WORDS)})
+                                "n_shingles": np.concatenate(size)})
+
+
+def parities(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Per set, its number of n-grams that no other has, and whether that of the others is odd in each of many cells."""
+    size = 64 * PARITY_WORDS
+    for pdf in batches:
+        if len(pdf):
+            bits = np.array([np.bincount(mixed(np.asarray(g, np.int64).view(np.uint64)) % np.uint64(size), minlength=size) & 1
+                             for g in pdf["grams"]], bool)
+            words = np.packbits(bits, axis=1).view(np.int64)
+            yield pd.DataFrame({"set_key": pdf["set_key"], "alone": pdf["n_shingles"] - pdf["grams"].map(len)} | {f"p{i}": words[:, i] for i in range(PARITY_WORDS)})
 
 
 def similar_sets(sets: DataFrame, percent: int) -> DataFrame:
     """Component of every set in ``sets`` (set_key, n_shingles, grams) that is linked to another.
 
     Of the sets under one prefix n-gram, each is first compared with the smallest only. That joins
-    the copies of a text without pairing them all. Then every pair that shares a prefix n-gram and
-    lies in two components is compared, unless sizes or parity vectors rule it out. So no link
-    between components is missed.
+    the copies of a text without pairing them all. Sets left in other components then try their
+    nearest partner. At last every pair that shares a prefix n-gram
+    and still lies in two components is compared, unless sizes or parity vectors rule it out. So no
+    link between components is missed.
     """
     spark = sets.sparkSession
     cells = 1 << 24
@@ -185,33 +209,47 @@ def similar_sets(sets: DataFrame, percent: int) -> DataFrame:
         np.bitwise_or.at(common, at >> 3, (1 << (at & 7)).astype(np.uint8))
     shared = spark.sparkContext.broadcast(common)
     parity = [f"p{i}" for i in range(PARITY_WORDS)]
-    kind = "gram long, set_key long, n_shingles long, " + ", ".join(f"{p} long" for p in parity)
     firsts = settled(sets.select("set_key", "n_shingles", "grams")
-                     .mapInPandas(lambda it: prefixes(it, percent, shared.value), kind))
+                     .mapInPandas(lambda it: prefixes(it, percent, shared.value),
+                                  "gram long, set_key long, n_shingles long"))
 
     heads = firsts.groupBy("gram").agg(F.min("set_key").alias("a"), F.count("*").alias("n")).where("n > 1")
     stars = (firsts.select("gram", F.col("set_key").alias("b")).join(heads, "gram").where("a != b")
              .select("a", "b").distinct())
     links = settled(_overlaps(stars, sets, percent))
-    part = connected_components(links)
-
+    vectors = settled(sets.mapInPandas(
+        parities, "set_key long, alone long, " + ", ".join(f"{p} long" for p in parity)))
+    pairs = _across(firsts, vectors, connected_components(links), parity, percent)
+    nearest = pairs.groupBy("a").agg(F.min_by("b", "apart").alias("b"))
+    nearest = nearest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    links = settled(links.unionByName(_overlaps(nearest, sets, percent)))
+    rest = _across(firsts, vectors, connected_components(links), parity, percent)
+    rest = rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return connected_components(links.unionByName(_overlaps(rest, sets, percent)))
+
+
+def _across(firsts: DataFrame, vectors: DataFrame, part: DataFrame, parity: list[str], percent: int) -> DataFrame:
+    """Pairs (a, b, apart) of sets that share a prefix n-gram, lie in two components and may be similar.
+
+    Outside the largest component of an n-gram there are few sets; only they look for partners.
+    ``apart`` counts the n-grams that only one set has at all and the differing parities of the
+    others: the two sets differ in at least as many n-grams.
+    """
     placed = firsts.join(part.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn(
         "component", F.coalesce("component", "set_key"))
     per_part = placed.groupBy("gram", "component").agg(F.count("*").alias("n"))
-    mixed_grams = per_part.groupBy("gram").agg(F.max_by("component", "n").alias("main"), F.count("*").alias("parts"))
-    placed = settled(placed.join(mixed_grams.where("parts > 1"), "gram"))
-    # Outside the largest component of an n-gram there are few sets; only they look for partners.
+    several = (per_part.groupBy("gram").agg(F.max_by("component", F.struct("n", "component")).alias("main"),
+                                            F.count("*").alias("parts")).where("parts > 1"))
+    placed = placed.join(several, "gram").join(vectors, "set_key")
     few = placed.where("component != main").select(
         "gram", F.col("set_key").alias("a"), F.col("n_shingles").alias("n_a"), F.col("component").alias("c_a"),
-        *[F.col(p).alias(f"{p}_a") for p in parity])
-    apart = sum((F.bit_count(F.col(f"{p}_a").bitwiseXOR(F.col(p))) for p in parity), F.lit(0))
-    pairs = (few.join(placed, "gram")
-             .where((F.col("c_a") != F.col("component"))
-                    & (100 * F.least("n_a", "n_shingles") >= percent * F.greatest("n_a", "n_shingles"))
-                    # The sets differ in at least as many n-grams as their parities do in bits.
-                    & (apart * (100 + percent) <= (100 - percent) * (F.col("n_a") + F.col("n_shingles"))))
-             .select(F.least("a", "set_key").alias("a"), F.greatest("a", "set_key").alias("b")).distinct())
-    return connected_components(links.unionByName(_overlaps(pairs, sets, percent)))
+        F.col("alone").alias("alone_a"), *[F.col(p).alias(f"{p}_a") for p in parity])
+    apart = sum((F.bit_count(F.col(f"{p}_a").bitwiseXOR(F.col(p))) for p in parity), F.col("alone_a") + F.col("alone"))
+    return settled(few.join(placed.withColumnRenamed("set_key", "b"), "gram")
+                   .where((F.col("c_a") != F.col("component"))
+                          & (100 * F.least("n_a", "n_shingles") >= percent * F.greatest("n_a", "n_shingles"))
+                          & (apart * (100 + percent) <= (100 - percent) * (F.col("n_a") + F.col("n_shingles"))))
+                   .groupBy("a", "b").agg(F.first(apart).alias("apart")))
 
 
 def near_equal_documents(docs: DataFrame, n: int = 5, percent: int = 75) -> DataFrame:
@@ -223,15 +261,15 @@ def near_equal_documents(docs: DataFrame, n: int = 5, percent: int = 75) -> Data
     """
     texts = docs.select("doc_id", "text")
     sized = settled(texts.mapInArrow(lambda it: set_keys(it, n), "doc_id long, n_shingles long, set_key long"))
-    count = max(8, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    # All of a fragment is read by one task; there are as many as shuffle partitions, so they grow with the corpus.
+    # All of a fragment is read by one task, so their number grows with the corpus as shuffle partitions do.
+    count = max(32, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     found = (texts.select("text").mapInArrow(lambda it: fragments(it, n, count),
                                              "fragment int, keys binary, held binary, grams binary")
-             .groupBy("fragment").applyInPandas(shared_grams, "set_key long, grams array<long>"))
+             .groupBy("fragment").applyInPandas(lambda pdf: shared_grams(pdf, count), "bucket int, keys binary, grams binary")
+             .groupBy("bucket").applyInPandas(gathered, "set_key long, grams array<long>"))
     sizes = sized.where("n_shingles > 0").groupBy("set_key").agg(F.max("n_shingles").alias("n_shingles"))
     # A set that shares too little with all others together is similar to none.
-    close = (found.groupBy("set_key").agg(F.flatten(F.collect_list("grams")).alias("grams"))
-             .join(sizes, "set_key").where(100 * F.size("grams") >= percent * F.col("n_shingles")))
+    close = (found.join(sizes, "set_key").where(100 * F.size("grams") >= percent * F.col("n_shingles")))
     part = similar_sets(settled(close), percent).withColumnRenamed("node", "set_key")
     grouped = sized.join(part, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
     first = (grouped.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("first")))
