@@ -178,11 +178,18 @@ def search(batches: Iterator[pa.RecordBatch], index: Index, least_cosine: float,
             right = vocabulary[place] == words[known] if len(vocabulary) else np.zeros(0, bool)
             known, place = known[right], place[right]
             first, last = np.searchsorted(known, begin), np.searchsorted(known, end)
-            filled = np.flatnonzero(np.diff(np.append(first, len(known))))
+            # No cosine exceeds the share of a passage's length that lies on words of the benchmark.
+            held = np.concatenate([[0], np.cumsum(weight[cells[known]], dtype=np.float64)])
+            maybe_near = (last - first >= 2) & (held[last] - held[first] >= (least_cosine * norm) ** 2)
+            needed = maybe_near.copy()
+            for k in range(1, PASSAGE // STEP):
+                needed[k:] |= maybe_near[:-k]
+            counts = np.diff(np.append(first, len(known)))
             sums = np.zeros((len(owner) + PASSAGE // STEP, latent.shape[1]), np.float32)
-            if len(filled):
-                sums[filled] = np.add.reduceat(latent[place], first[filled], axis=0)
-            near = np.flatnonzero(last - first >= 2)
+            for k in range(STEP):
+                at = np.flatnonzero(needed & (counts > k))
+                sums[at] += latent[place[first[at] + k]]
+            near = np.flatnonzero(maybe_near)
             image = sums[near]
             for k in range(1, PASSAGE // STEP):
                 inside = owner[np.minimum(near + k, len(owner) - 1)] == owner[near]
