@@ -140,7 +140,7 @@ def learn_insults(texts: list[str], toxic: list[int], landmarks: int = 400, roun
     """
     label = np.array(toxic, float)
     words = [set(t.lower().split()) for t in texts]
-    marked = telling_sequences(words, label) if 0 < label.mean() < 1 else set()
+    marked = telling_sequences(words, label) if label.any() and not label.all() else set()
     insults = Counter(w for own, y in zip(words, toxic) if y for w in own
                       if any(g in marked for n in (4, 5, 6) for g in _sequences(w, n)))
     clean = Counter(w for own, y in zip(words, toxic) if not y for w in own)
@@ -202,7 +202,7 @@ def score_texts(docs: DataFrame, weights: np.ndarray, bias: float) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(score, f"doc_id {kind}, score double")
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, max_docs: int = 800) -> DataFrame:
+def labelled_sample(docs: DataFrame, labels: DataFrame, max_docs: int = 500) -> DataFrame:
     """(text, toxic) of at most about ``max_docs`` toxic and twice as many clean documents, drawn by hash."""
     known = labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "toxic").distinct()
     totals = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
