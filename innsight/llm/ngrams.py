@@ -19,13 +19,15 @@ from innsight.llm.components import connected_components
 from innsight.llm.corpus import bytes_of, lowered, mixed, pieces, settled, span_hashes, table, word_spans
 
 #: Bytes kept of an n-gram's hash inside a fragment; the fragment's number adds the highest bits again.
-TOKEN_BYTES = 6
+TOKEN_BYTES = 5
 #: 64-bit words of the parity vector that bounds how far two sets differ.
-PARITY_WORDS = 12
+PARITY_WORDS = 4
 #: Fragments in which the overlaps of pairs are counted.
 OVERLAP_FRAGMENTS = 8
 #: An n-gram that this many sets share goes to the end of the order.
 COMMON_FROM = 32
+#: Pairs up to which the sets asked for are broadcast (16 bytes each); beyond it they are joined.
+BROADCAST_PAIRS = 100_000
 
 
 def gram_sets(data: np.ndarray, offsets: np.ndarray, n: int) -> Iterator[np.ndarray]:
@@ -141,7 +143,10 @@ def _at_least(percent: int, overlap: Column, a: Column, b: Column) -> Column:
 
 def _overlaps(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) that are similar: overlaps are counted per fragment and summed per pair."""
+    pairs = settled(pairs)
     asked = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
+    if pairs.count() <= BROADCAST_PAIRS:
+        asked = F.broadcast(asked)
     parts = sets.join(asked, "set_key").select("set_key", "n_shingles", F.explode(F.transform(
         F.sequence(F.lit(0), F.lit(OVERLAP_FRAGMENTS - 1)),
         lambda f: F.struct(f.alias("f"), F.filter("grams", lambda g: F.pmod(g, F.lit(OVERLAP_FRAGMENTS)) == f)
@@ -183,7 +188,8 @@ def parities(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             bits = np.array([np.bincount(mixed(np.asarray(g, np.int64).view(np.uint64)) % np.uint64(size), minlength=size) & 1
                              for g in pdf["grams"]], bool)
             words = np.packbits(bits, axis=1).view(np.int64)
-            yield pd.DataFrame({"set_key": pdf["set_key"], "alone": pdf["n_shingles"] - pdf["grams"].map(len)} | {f"p{i}": words[:, i] for i in range(PARITY_WORDS)})
+            yield pd.DataFrame({"set_key": pdf["set_key"], "alone": pdf["n_shingles"] - pdf["grams"].map(len),
+                                "n_shingles": pdf["n_shingles"]} | {f"p{i}": words[:, i] for i in range(PARITY_WORDS)})
 
 
 def similar_sets(sets: DataFrame, percent: int) -> DataFrame:
@@ -216,9 +222,13 @@ def similar_sets(sets: DataFrame, percent: int) -> DataFrame:
     heads = firsts.groupBy("gram").agg(F.min("set_key").alias("a"), F.count("*").alias("n")).where("n > 1")
     stars = (firsts.select("gram", F.col("set_key").alias("b")).join(heads, "gram").where("a != b")
              .select("a", "b").distinct())
-    links = settled(_overlaps(stars, sets, percent))
     vectors = settled(sets.mapInPandas(
-        parities, "set_key long, alone long, " + ", ".join(f"{p} long" for p in parity)))
+        parities, "set_key long, alone long, n_shingles long, " + ", ".join(f"{p} long" for p in parity)))
+    side = vectors.toDF("a", "alone_a", "n_a", *[f"{p}_a" for p in parity])
+    stars = (stars.join(side, "a").join(vectors.withColumnRenamed("set_key", "b"), "b")
+             .where(_may_be_similar(parity, percent)).select("a", "b"))
+    links = settled(_overlaps(stars, sets, percent))
+    vectors = vectors.drop("n_shingles")
     pairs = _across(firsts, vectors, connected_components(links), parity, percent)
     nearest = pairs.groupBy("a").agg(F.min_by("b", "apart").alias("b"))
     nearest = nearest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
@@ -228,12 +238,25 @@ def similar_sets(sets: DataFrame, percent: int) -> DataFrame:
     return connected_components(links.unionByName(_overlaps(rest, sets, percent)))
 
 
+def _apart(parity: list[str]) -> Column:
+    """N-grams that only one of two sets has at all, and the differing parities of the others.
+
+    The two sets differ in at least as many n-grams.
+    """
+    return sum((F.bit_count(F.col(f"{p}_a").bitwiseXOR(F.col(p))) for p in parity), F.col("alone_a") + F.col("alone"))
+
+
+def _may_be_similar(parity: list[str], percent: int) -> Column:
+    """False where sizes or parities show that two sets can't reach the threshold."""
+    return ((100 * F.least("n_a", "n_shingles") >= percent * F.greatest("n_a", "n_shingles"))
+            & (_apart(parity) * (100 + percent) <= (100 - percent) * (F.col("n_a") + F.col("n_shingles"))))
+
+
 def _across(firsts: DataFrame, vectors: DataFrame, part: DataFrame, parity: list[str], percent: int) -> DataFrame:
     """Pairs (a, b, apart) of sets that share a prefix n-gram, lie in two components and may be similar.
 
     Outside the largest component of an n-gram there are few sets; only they look for partners.
-    ``apart`` counts the n-grams that only one set has at all and the differing parities of the
-    others: the two sets differ in at least as many n-grams.
+    ``apart`` is a lower bound of the number of n-grams in which they differ.
     """
     placed = firsts.join(part.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn(
         "component", F.coalesce("component", "set_key"))
@@ -244,12 +267,9 @@ def _across(firsts: DataFrame, vectors: DataFrame, part: DataFrame, parity: list
     few = placed.where("component != main").select(
         "gram", F.col("set_key").alias("a"), F.col("n_shingles").alias("n_a"), F.col("component").alias("c_a"),
         F.col("alone").alias("alone_a"), *[F.col(p).alias(f"{p}_a") for p in parity])
-    apart = sum((F.bit_count(F.col(f"{p}_a").bitwiseXOR(F.col(p))) for p in parity), F.col("alone_a") + F.col("alone"))
     return settled(few.join(placed.withColumnRenamed("set_key", "b"), "gram")
-                   .where((F.col("c_a") != F.col("component"))
-                          & (100 * F.least("n_a", "n_shingles") >= percent * F.greatest("n_a", "n_shingles"))
-                          & (apart * (100 + percent) <= (100 - percent) * (F.col("n_a") + F.col("n_shingles"))))
-                   .groupBy("a", "b").agg(F.first(apart).alias("apart")))
+                   .where((F.col("c_a") != F.col("component")) & _may_be_similar(parity, percent))
+                   .groupBy("a", "b").agg(F.first(_apart(parity)).alias("apart")))
 
 
 def near_equal_documents(docs: DataFrame, n: int = 5, percent: int = 75) -> DataFrame:
