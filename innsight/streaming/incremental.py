@@ -79,8 +79,9 @@ def append_new(batch: DataFrame, batch_id: int, out_dir: str, key: str, date_col
     """Append the batch's rows whose ``key`` no earlier batch wrote; idempotent per batch id.
 
     The output is partitioned by the day (or month) of ``date_col``; each
-    partition of a batch is written by one task, so a backfill spanning years
-    writes one file per partition rather than one per task and partition.
+    partition of a batch is written by one task, or by several where it is
+    large, so a backfill spanning years writes few files. Each file is in the
+    order of ``key``.
     """
     spark = batch.sparkSession
     day = F.to_date(F.col(date_col))
@@ -90,13 +91,17 @@ def append_new(batch: DataFrame, batch_id: int, out_dir: str, key: str, date_col
     try:
         dates = [r[0] for r in rows.select("part_date").distinct().collect()]
         if not dates:
+            # A file without rows carries the columns, so that readers find an empty table.
+            (rows.drop("part_date").write.mode("overwrite")
+             .parquet(os.path.join(out_dir, f"part_date={NULL_PARTITION}", f"batch_id={batch_id}")))
             return
         earlier = _read_partitions(spark, out_dir, "part_date", dates)
         new = rows
         if earlier is not None:
             seen = earlier.filter(F.col("batch_id") < batch_id).select(key)
             new = rows.join(seen, key, "left_anti")
-        (new.withColumn("batch_id", F.lit(batch_id)).repartition("part_date")
+        (new.withColumn("batch_id", F.lit(batch_id)).hint("rebalance", "part_date")
+         .sortWithinPartitions("part_date", "batch_id", key)
          .write.mode("overwrite").options(**DYNAMIC).partitionBy("part_date", "batch_id").parquet(out_dir))
     finally:
         rows.unpersist()

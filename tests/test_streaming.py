@@ -9,8 +9,11 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 
+from pyspark.sql import functions as F
+
 from innsight.plans import changes as ch
 from innsight.streaming import jobs
+from innsight.streaming.incremental import append_new, read_appended
 from tests.compare import spark_rows
 
 STREAM_VS_BATCH = [
@@ -86,7 +89,6 @@ def test_tier_refresh_stream_equals_batch(spark, odd_dir):
     (jobs.start_payment_audit_log, ch.payment_audit_log, "payments", "record_id"),
 ])
 def test_append_jobs_survive_cuts_and_restarts(spark, odd_dir, start, batch_fn, name, key):
-    from innsight.streaming.incremental import read_appended
     work = tempfile.mkdtemp(prefix="append-")
     staging, landing, out = (os.path.join(work, x) for x in ("staging", "landing", "out"))
     for d in (staging, os.path.join(landing, name)):
@@ -102,3 +104,15 @@ def test_append_jobs_survive_cuts_and_restarts(spark, odd_dir, start, batch_fn,
     got = read_appended(spark, os.path.join(out, "table"))
     assert got.count() == got.select(key).distinct().count()
     _same(got, batch_fn(spark, odd_dir))
+
+
+def test_append_without_rows_leaves_an_empty_table(spark):
+    out = os.path.join(tempfile.mkdtemp(prefix="append-"), "table")
+    rows = spark.createDataFrame([(3, "2025-01-02 10:00:00"), (1, "2025-01-02 09:00:00"), (2, "2025-01-02 11:00:00")],
+                                 "id long, at string").withColumn("at", F.to_timestamp("at"))
+    append_new(rows.limit(0), 0, out, "id", "at")
+    assert read_appended(spark, out).columns == ["id", "at"] and read_appended(spark, out).count() == 0
+    append_new(rows, 1, out, "id", "at")
+    files = [f for folder, _, names in os.walk(out) for f in (os.path.join(folder, n) for n in names if n.endswith(".parquet"))]
+    assert [[r.id for r in spark.read.parquet(f).collect()] for f in files if spark.read.parquet(f).count()] == [[1, 2, 3]]
+    assert read_appended(spark, out).count() == 3
