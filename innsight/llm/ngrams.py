@@ -165,7 +165,7 @@ def prefixes(batches: Iterator[pd.DataFrame], percent: int, common: np.ndarray)
     and comes before all, so it uses up places.
     """
     for pdf in batches:
-        gram, key, size = [], [], []
+        gram, key, size, alone = [], [], [], []
         for k, n, grams in zip(pdf["set_key"], pdf["n_shingles"], pdf["grams"]):
             grams = np.asarray(grams, np.int64)
             cell = grams & (len(common) * 8 - 1)
@@ -175,9 +175,10 @@ def prefixes(batches: Iterator[pd.DataFrame], percent: int, common: np.ndarray)
             gram.append(chosen)
             key.append(np.full(len(chosen), k))
             size.append(np.full(len(chosen), n))
+            alone.append(np.full(len(chosen), int(n) - len(grams)))
         if gram and sum(map(len, gram)):
             yield pd.DataFrame({"gram": np.concatenate(gram), "set_key": np.concatenate(key),
-                                "n_shingles": np.concatenate(size)})
+                                "n_shingles": np.concatenate(size), "alone": np.concatenate(alone)})
 
 
 def parities(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -195,8 +196,8 @@ def parities(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def similar_sets(sets: DataFrame, percent: int) -> DataFrame:
     """Component of every set in ``sets`` (set_key, n_shingles, grams) that is linked to another.
 
-    Of the sets under one prefix n-gram, each is first compared with the smallest only. That joins
-    the copies of a text without pairing them all. Sets left in other components then try their
+    Of the sets under one prefix n-gram, each is first compared with one only, the most typical. That
+    joins the copies of a text without pairing them all. Sets left in other components then try their
     nearest partner. At last every pair that shares a prefix n-gram
     and still lies in two components is compared, unless sizes or parity vectors rule it out. So no
     link between components is missed.
@@ -217,11 +218,14 @@ def similar_sets(sets: DataFrame, percent: int) -> DataFrame:
     parity = [f"p{i}" for i in range(PARITY_WORDS)]
     firsts = settled(sets.select("set_key", "n_shingles", "grams")
                      .mapInPandas(lambda it: prefixes(it, percent, shared.value),
-                                  "gram long, set_key long, n_shingles long"))
+                                  "gram long, set_key long, n_shingles long, alone long"))
 
-    heads = firsts.groupBy("gram").agg(F.min("set_key").alias("a"), F.count("*").alias("n")).where("n > 1")
+    # The more a copy was edited, the more n-grams it has alone; the one with the fewest is near to most others.
+    heads = (firsts.groupBy("gram").agg(F.min_by("set_key", F.struct("alone", "set_key")).alias("a"), F.count("*").alias("n"))
+             .where("n > 1"))
+    firsts = firsts.drop("alone")
     stars = (firsts.select("gram", F.col("set_key").alias("b")).join(heads, "gram").where("a != b")
-             .select("a", "b").distinct())
+             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     vectors = settled(sets.mapInPandas(
         parities, "set_key long, alone long, n_shingles long, " + ", ".join(f"{p} long" for p in parity)))
     side = vectors.toDF("a", "alone_a", "n_a", *[f"{p}_a" for p in parity])
