@@ -197,8 +197,7 @@ def similar_sets(sets: DataFrame, percent: int) -> DataFrame:
     """Component of every set in ``sets`` (set_key, n_shingles, grams) that is linked to another.
 
     Of the sets under one prefix n-gram, each is first compared with one only, the most typical. That
-    joins the copies of a text without pairing them all. Sets left in other components then try their
-    nearest partner. At last every pair that shares a prefix n-gram
+    joins the copies of a text without pairing them all. Then every pair that shares a prefix n-gram
     and still lies in two components is compared, unless sizes or parity vectors rule it out. So no
     link between components is missed.
     """
@@ -231,15 +230,9 @@ def similar_sets(sets: DataFrame, percent: int) -> DataFrame:
     side = vectors.toDF("a", "alone_a", "n_a", *[f"{p}_a" for p in parity])
     stars = (stars.join(side, "a").join(vectors.withColumnRenamed("set_key", "b"), "b")
              .where(_may_be_similar(parity, percent)).select("a", "b"))
-    links = settled(_overlaps(stars, sets, percent))
-    vectors = vectors.drop("n_shingles")
-    pairs = _across(firsts, vectors, connected_components(links), parity, percent)
-    nearest = pairs.groupBy("a").agg(F.min_by("b", "apart").alias("b"))
-    nearest = nearest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    links = settled(links.unionByName(_overlaps(nearest, sets, percent)))
-    rest = _across(firsts, vectors, connected_components(links), parity, percent)
-    rest = rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    return connected_components(links.unionByName(_overlaps(rest, sets, percent)))
+    part = settled(connected_components(_overlaps(stars, sets, percent)))
+    rest = _across(firsts, vectors.drop("n_shingles"), part, parity, percent)
+    return connected_components(part.toDF("a", "b").unionByName(_overlaps(rest, sets, percent)))
 
 
 def _apart(parity: list[str]) -> Column:
@@ -257,10 +250,9 @@ def _may_be_similar(parity: list[str], percent: int) -> Column:
 
 
 def _across(firsts: DataFrame, vectors: DataFrame, part: DataFrame, parity: list[str], percent: int) -> DataFrame:
-    """Pairs (a, b, apart) of sets that share a prefix n-gram, lie in two components and may be similar.
+    """Pairs (a, b) of sets that share a prefix n-gram, lie in two components and may be similar.
 
     Outside the largest component of an n-gram there are few sets; only they look for partners.
-    ``apart`` is a lower bound of the number of n-grams in which they differ.
     """
     placed = firsts.join(part.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn(
         "component", F.coalesce("component", "set_key"))
@@ -271,9 +263,9 @@ def _across(firsts: DataFrame, vectors: DataFrame, part: DataFrame, parity: list
     few = placed.where("component != main").select(
         "gram", F.col("set_key").alias("a"), F.col("n_shingles").alias("n_a"), F.col("component").alias("c_a"),
         F.col("alone").alias("alone_a"), *[F.col(p).alias(f"{p}_a") for p in parity])
-    return settled(few.join(placed.withColumnRenamed("set_key", "b"), "gram")
-                   .where((F.col("c_a") != F.col("component")) & _may_be_similar(parity, percent))
-                   .groupBy("a", "b").agg(F.first(_apart(parity)).alias("apart")))
+    return (few.join(placed.withColumnRenamed("set_key", "b"), "gram")
+            .where((F.col("c_a") != F.col("component")) & _may_be_similar(parity, percent))
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
 def near_equal_documents(docs: DataFrame, n: int = 5, percent: int = 75) -> DataFrame:
