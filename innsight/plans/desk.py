@@ -11,9 +11,8 @@ earlier requests, the dependency is expressed set-wise where a closed form
 exists: first-wins checks become one aggregate per key, balance clamping and
 tier progression become running sums (``operators.ordering``). Two
 dependencies are genuinely sequential and run as grouped pandas functions:
-greedy acceptance of overlapping bookings (grouped per room, or per run of
-overlapping stays when a room's group is measured above a bound) and
-least-loaded assignment of new maintenance requests (one shared staff pool).
+greedy acceptance of overlapping bookings (grouped per room, one row per pair
+of dates) and least-loaded assignment of new maintenance requests (one shared staff pool).
 """
 
 from __future__ import annotations
@@ -137,11 +136,7 @@ def new_customers(spark: SparkSession, source, outcome: DataFrame | None = None)
 
 # --------------------------------------------------------------------------- bookings
 
-#: Largest number of one room's candidate bookings handled as a single group.
-MAX_GROUP_ROWS = 200_000
-
-
-def booking_detail(spark: SparkSession, source, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
+def booking_detail(spark: SparkSession, source) -> DataFrame:
     """Accept or reject the day's booking requests and price the accepted stays."""
     t = tables(spark, source)
     req = _requests(t, "book").select("request_id", "request_ts", "customer_id", "room_id", "check_in_date",
@@ -165,30 +160,15 @@ def booking_detail(spark: SparkSession, source, max_group_rows: int = MAX_GROUP_
         ("conflict", c("_clash").isNotNull()),
     ])
     q = q.withColumn("_pre", pre)
-    # Bookings that passed every check against the snapshot still compete with
-    # each other for their room: accepted greedily in batch order, one group
-    # per room. The largest group is measured first; a room whose candidates
-    # exceed ``max_group_rows`` is cut into runs of overlapping stays (only
-    # overlapping stays can affect each other; a new run starts where a
-    # check-in reaches no earlier check-out), found with the skew-safe
-    # running max and running count, and each run is one group.
-    cand = (q.filter(c("_pre").isNull())
-            .select("request_id", "request_ts", "room_id", "check_in_date", "check_out_date"))
-    biggest = cand.groupBy("room_id").count().agg(F.max("count")).first()[0] or 0
-    schema = "request_id long, ok boolean"
-    if biggest <= max_group_rows:
-        greedy = cand.groupBy("room_id").applyInPandas(greedy_accept, schema)
-    else:
-        span = [c("check_in_date").asc(), c("check_out_date").asc(), c("request_id").asc()]
-        reach = running_within(cand, ["room_id"], span, {"_reach": c("check_out_date")}, inclusive=False,
-                               agg="max")
-        starts = reach.withColumn(
-            "_start", F.when(c("_reach").isNull() | (c("check_in_date") >= c("_reach")), 1).otherwise(0))
-        runs = running_within(starts, ["room_id"], span, {"_run": c("_start")})
-        greedy = (runs.select("request_id", "request_ts", "room_id", "_run", "check_in_date", "check_out_date")
-                  .groupBy("room_id", "_run").applyInPandas(greedy_accept, schema))
+    # Bookings that passed every check against the snapshot still compete with each other for their
+    # room, in batch order. Of requests for the same room and dates only the earliest can win: what
+    # stops it stops the others too. So a room's group has at most one row per pair of dates.
+    stay = ["room_id", "check_in_date", "check_out_date"]
+    earliest = (q.filter(c("_pre").isNull()).groupBy(*stay).agg(F.min(F.struct(*ORDER)).alias("_first"))
+                .select(*stay, "_first.*"))
+    greedy = earliest.groupBy("room_id").applyInPandas(greedy_accept, "request_id long, ok boolean")
     q = q.join(greedy, "request_id", "left")
-    reason = F.coalesce(c("_pre"), F.when(~c("ok"), F.lit("conflict")))
+    reason = F.coalesce(c("_pre"), F.when(~F.coalesce(c("ok"), F.lit(False)), F.lit("conflict")))
     ok = reason.isNull()
     nights = F.datediff("check_out_date", "check_in_date")
     room_charge = R.money(c("base_price") * nights)

@@ -11,7 +11,7 @@ independently over the same tables; the test-suite runs both and compares.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from innsight.functions import rules as R
@@ -630,3 +630,46 @@ SELECT count(*) AS reminders, coalesce(sum(total_amount - paid_amount), 0) AS to
 FROM (SELECT DISTINCT * FROM reservations)
 WHERE total_amount > paid_amount AND lower(trim(status)) NOT IN ('cancelled', 'pending')
 """
+
+
+def employee_ratings(spark: SparkSession, source, as_of=SNAPSHOT_AS_OF) -> DataFrame:
+    """Each active employee's standing in the department, by attendance and then by completed tasks.
+
+    ``rating`` is the share of the department's other rated staff who did worse. It is null for
+    someone without past shifts or a department, and for a department's only rated employee.
+    Equal results are counted first, so a large department is a few rows to the window.
+    """
+    t = tables(spark, source)
+    shifts = (t.once("employee_shifts", c("shift_date") < F.lit(str(as_of)[:10]).cast("date"))
+              .groupBy("employee_id").agg(F.count_if(c("status") == "Completed").alias("_came"),
+                                          F.count_if(c("status").isin("Completed", "Absent")).alias("_due")))
+    tasks = (t.maintenance_requests.filter(c("status") == "Completed").groupBy(c("assigned_to").alias("employee_id"))
+             .agg(F.count(F.lit(1)).alias("tasks_done")))
+    staff = (t.employees.filter("is_active").select("employee_id", "department_id")
+             .join(shifts, "employee_id", "left").join(tasks, "employee_id", "left")
+             .select("employee_id", "department_id",
+                     F.when(c("_due") > 0, c("_came") / c("_due")).alias("attendance_rate"),
+                     F.coalesce("tasks_done", F.lit(0)).alias("tasks_done")))
+    result = ["department_id", "attendance_rate", "tasks_done"]
+    department = Window.partitionBy("department_id")
+    worse = department.orderBy("attendance_rate", "tasks_done").rowsBetween(Window.unboundedPreceding, -1)
+    standing = (staff.filter(c("attendance_rate").isNotNull()).groupBy(*result).agg(F.count(F.lit(1)).alias("_n"))
+                .select(*result, F.coalesce(F.sum("_n").over(worse), F.lit(0)).alias("_worse"),
+                        (F.sum("_n").over(department) - 1).alias("_others"))
+                .select(*result, F.when(c("_others") > 0, c("_worse") / c("_others")).alias("rating")))
+    return staff.join(standing, result, "left").select("employee_id", *result, "rating")
+
+
+EMPLOYEE_RATINGS_SQL = """
+WITH s AS (SELECT employee_id, count(*) FILTER (status = 'Completed') AS came,
+             count(*) FILTER (status IN ('Completed', 'Absent')) AS due
+           FROM (SELECT DISTINCT * FROM employee_shifts) WHERE shift_date < DATE '{d}' GROUP BY employee_id),
+     e AS (SELECT e.employee_id, e.department_id, CASE WHEN s.due > 0 THEN s.came / s.due END AS rate,
+             (SELECT count(*) FROM maintenance_requests m WHERE m.assigned_to = e.employee_id AND m.status = 'Completed') AS tasks
+           FROM employees e LEFT JOIN s ON s.employee_id = e.employee_id WHERE e.is_active),
+     r AS (SELECT a.employee_id, avg(CASE WHEN b.rate < a.rate OR (b.rate = a.rate AND b.tasks < a.tasks) THEN 1.0 ELSE 0.0 END) AS rating
+           FROM e a JOIN e b ON b.department_id = a.department_id AND b.employee_id <> a.employee_id
+           WHERE a.rate IS NOT NULL AND b.rate IS NOT NULL GROUP BY a.employee_id)
+SELECT e.employee_id, e.department_id, e.rate AS attendance_rate, e.tasks AS tasks_done, r.rating
+FROM e LEFT JOIN r ON r.employee_id = e.employee_id
+""".format(d=str(SNAPSHOT_AS_OF)[:10])

@@ -5,8 +5,6 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-import pytest
-
 from innsight.plans import desk
 from innsight.sources.schemas import TABLES
 
@@ -114,18 +112,17 @@ def test_assignment_edge_cases(spark):
     assert out[4].assigned_name == "E One"
 
 
-@pytest.mark.parametrize("max_group_rows", [10, 1_000])
-def test_hot_room_matches_plain_greedy(spark, max_group_rows):
-    # Many requests for one room, overlapping in runs, with tied timestamps.
+def test_hot_room_matches_plain_greedy(spark):
+    # Thousands of requests for one room, many for the same dates, with tied timestamps.
     t0 = TS(2025, 7, 1, 9, 0)
     requests = []
-    for i in range(80):
+    for i in range(4000):
         start = D(2025, 8, 1) + dt.timedelta(days=(i * 7) % 45)
         nights = 1 + (i * 5) % 4
         requests.append(book(1000 + i, t0 + dt.timedelta(seconds=(i * 13) % 9), 1 + i % 2, 10, start,
                              start + dt.timedelta(days=nights)))
     tabs = base_tables(spark, requests, [])
-    out = {r.request_id: r.accepted for r in desk.booking_detail(spark, tabs, max_group_rows).collect()}
+    out = {r.request_id: r.accepted for r in desk.booking_detail(spark, tabs).collect()}
     taken, want = [], {}
     for r in sorted(requests, key=lambda r: (r["request_ts"], r["request_id"])):
         ok = all(not (r["check_in_date"] < b and a < r["check_out_date"]) for a, b in taken)

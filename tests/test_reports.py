@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from innsight.plans import pace
 from innsight.plans import reports as rp
 from tests.compare import assert_same_rows
 from tests.conftest import duck_for
@@ -27,6 +28,8 @@ CASES = [
     (rp.maintenance_statistics, rp.MAINTENANCE_STATISTICS_SQL),
     (rp.employee_performance, rp.EMPLOYEE_PERFORMANCE_SQL),
     (rp.employee_attendance, rp.EMPLOYEE_ATTENDANCE_SQL),
+    (rp.employee_ratings, rp.EMPLOYEE_RATINGS_SQL),
+    (pace.booking_pace, pace.BOOKING_PACE_SQL),
     (rp.shift_hours_balance, rp.SHIFT_HOURS_BALANCE_SQL),
     (rp.upcoming_shift_roster, rp.UPCOMING_SHIFT_ROSTER_SQL),
 ]
