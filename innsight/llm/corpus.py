@@ -6,6 +6,7 @@ in which Arrow hands them over, and work in pieces of bounded size.
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterator
 
 import numpy as np
@@ -38,6 +39,16 @@ def settled(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def free_finished_steps(spark: SparkSession) -> None:
+    """Delete the shuffle files of steps whose results are settled.
+
+    Spark deletes them once the driver has collected the plans that made them, which it may not do
+    for half an hour. A long job would pile up the files of all its steps until then.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def learns_from(doc_id: str = "doc_id") -> Column:
     """Whether a classifier may learn from a document; the other third is held out."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 3 != 1, F.lit(True))

@@ -16,7 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innsight.llm.components import connected_components
-from innsight.llm.corpus import bytes_of, lowered, mixed, pieces, settled, span_hashes, table, word_spans
+from innsight.llm.corpus import (
+    bytes_of, free_finished_steps, lowered, mixed, pieces, settled, span_hashes, table, word_spans,
+)
 
 #: Bytes kept of an n-gram's hash inside a fragment; the fragment's number adds the highest bits again.
 TOKEN_BYTES = 5
@@ -231,8 +233,11 @@ def similar_sets(sets: DataFrame, percent: int) -> DataFrame:
     stars = (stars.join(side, "a").join(vectors.withColumnRenamed("set_key", "b"), "b")
              .where(_may_be_similar(parity, percent)).select("a", "b"))
     part = settled(connected_components(_overlaps(stars, sets, percent)))
+    free_finished_steps(spark)
     rest = _across(firsts, vectors.drop("n_shingles"), part, parity, percent)
-    return connected_components(part.toDF("a", "b").unionByName(_overlaps(rest, sets, percent)))
+    joined = settled(connected_components(part.toDF("a", "b").unionByName(_overlaps(rest, sets, percent))))
+    free_finished_steps(spark)
+    return joined
 
 
 def _apart(parity: list[str]) -> Column:
@@ -285,8 +290,9 @@ def near_equal_documents(docs: DataFrame, n: int = 5, percent: int = 75) -> Data
              .groupBy("bucket").applyInPandas(gathered, "set_key long, grams array<long>"))
     sizes = sized.where("n_shingles > 0").groupBy("set_key").agg(F.max("n_shingles").alias("n_shingles"))
     # A set that shares too little with all others together is similar to none.
-    close = (found.join(sizes, "set_key").where(100 * F.size("grams") >= percent * F.col("n_shingles")))
-    part = similar_sets(settled(close), percent).withColumnRenamed("node", "set_key")
+    close = settled(found.join(sizes, "set_key").where(100 * F.size("grams") >= percent * F.col("n_shingles")))
+    free_finished_steps(docs.sparkSession)
+    part = similar_sets(close, percent).withColumnRenamed("node", "set_key")
     grouped = sized.join(part, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
     first = (grouped.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("first")))
     return (grouped.join(first, "component", "left")
