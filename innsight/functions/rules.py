@@ -90,6 +90,11 @@ def tier_rank(tier: Column) -> Column:
     return out
 
 
+def tier_of_rank(rank: Column) -> Column:
+    """The tier that has a rank of :func:`tier_rank`."""
+    return F.element_at(F.array(*[F.lit(name) for name in TIER_RANK]), (rank + 1).cast("int"))
+
+
 def next_tier(tier: Column) -> Column:
     order = ["Bronze", "Silver", "Gold", "Platinum"]
     out = F.lit(None).cast("string")

@@ -333,6 +333,25 @@ def payment_audit_log_of(payments: DataFrame) -> DataFrame:
                       c("created_at").alias("changed_at"))
 
 
+def payment_corrections(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Audit row of every payment that a later snapshot of the ledger lacks or holds with another amount."""
+    old = before.dropDuplicates(["payment_id"]).select("payment_id", "customer_id", "amount")
+    new = after.dropDuplicates(["payment_id"]).select("payment_id", c("amount").alias("_new"), F.lit(True).alias("_kept"))
+    gone = c("_kept").isNull()
+    amount = F.concat(F.lit("amount:"), _txt(c("amount")))
+    return (old.join(new, "payment_id", "left").filter(gone | ~c("amount").eqNullSafe(c("_new")))
+            .select(c("payment_id").alias("record_id"), F.lit("PAYMENTS").alias("table_name"),
+                    F.when(gone, F.lit("DELETE")).otherwise(F.lit("UPDATE")).alias("operation"),
+                    F.when(gone, F.concat(amount, F.lit(",cust:"), _txt(c("customer_id")))).otherwise(amount).alias("old_values"),
+                    F.when(~gone, F.concat(F.lit("amount:"), _txt(c("_new")))).alias("new_values")))
+
+
+def record_payment_corrections(before: DataFrame, after: DataFrame, audit_table: str) -> DataFrame:
+    """Append the audit rows of :func:`payment_corrections` to the table at ``audit_table``; return that table."""
+    payment_corrections(before, after).write.mode("append").parquet(audit_table)
+    return before.sparkSession.read.parquet(audit_table)
+
+
 def payment_audit_log(spark: SparkSession, source) -> DataFrame:
     """Insert audit rows for every payment (batch form of the streaming audit)."""
     return payment_audit_log_of(tables(spark, source).raw("payments"))

@@ -64,7 +64,7 @@ def _first_per_key(df: DataFrame, key: str, eligible: Column, out: str) -> DataF
     return df.join(winners, key, "left")
 
 
-def _new_ids(rows: DataFrame, existing: DataFrame, key: str, out: str) -> DataFrame:
+def new_ids(rows: DataFrame, existing: DataFrame, key: str, out: str) -> DataFrame:
     """Give rows new keys after the largest existing one, in batch order."""
     top = existing.agg(F.max(key)).first()[0] or 0
     ranked = position_within(rows, [], _order(), "_pos")
@@ -120,7 +120,7 @@ def new_customers(spark: SparkSession, source, outcome: DataFrame | None = None)
     t = tables(spark, source)
     outcome = outcome if outcome is not None else registration_detail(spark, source)
     acc = outcome.filter(c("accepted"))
-    rows = _new_ids(acc, t.customers, "customer_id", "customer_id")
+    rows = new_ids(acc, t.customers, "customer_id", "customer_id")
     filled = {"created_at": c("request_ts"), "updated_at": c("request_ts"), "is_active": F.lit(True)}
     cols = []
     for f in t.customers.schema:
@@ -193,7 +193,7 @@ def new_bookings(spark: SparkSession, source, outcome: DataFrame | None = None,
     """Accepted bookings as reservation rows (Confirmed) under new ids."""
     t = tables(spark, source)
     outcome = outcome if outcome is not None else booking_detail(spark, source)
-    acc = _new_ids(outcome.filter(c("accepted")), t.raw("reservations"), "reservation_id", "reservation_id")
+    acc = new_ids(outcome.filter(c("accepted")), t.raw("reservations"), "reservation_id", "reservation_id")
     values = {"num_guests": None, "service_charge": R.dec(0), "paid_amount": R.dec(0),
               "created_at": c("request_ts"), "updated_at": c("request_ts"),
               "created_by": F.lit(created_by).cast("long")}
@@ -282,7 +282,7 @@ def cancellation_effects(spark: SparkSession, source, outcome: DataFrame | None
                .withColumn("updated_at", F.when(c("_cancel"), c("_at")).otherwise(c("updated_at")))
                .select(*res.columns))
     cust = res.select("reservation_id", "customer_id")
-    refunds = (_new_ids(acc.filter(c("refund_amount") > 0), t.raw("payments"), "payment_id", "payment_id")
+    refunds = (new_ids(acc.filter(c("refund_amount") > 0), t.raw("payments"), "payment_id", "payment_id")
                .join(cust, "reservation_id", "left")
                .select("payment_id", "reservation_id", "customer_id", (-c("refund_amount")).alias("amount"),
                        F.lit("Refund").alias("payment_method"), c("request_ts").alias("payment_date"),
@@ -361,7 +361,7 @@ def payment_effects(spark: SparkSession, source, outcome: DataFrame | None = Non
     t = tables(spark, source)
     outcome = outcome if outcome is not None else payment_posting_detail(spark, source)
     acc = outcome.filter(~c("rejected"))
-    pays = (_new_ids(acc, t.raw("payments"), "payment_id", "payment_id")
+    pays = (new_ids(acc, t.raw("payments"), "payment_id", "payment_id")
             .select("payment_id", "reservation_id", "customer_id", c("accepted_amount").alias("amount"),
                     "payment_method", c("request_ts").alias("payment_date"), F.lit("Completed").alias("status"),
                     F.lit(None).cast("long").alias("processed_by"), c("request_ts").alias("created_at")))
@@ -437,7 +437,7 @@ def service_order_effects(spark: SparkSession, source, outcome: DataFrame | None
     t = tables(spark, source)
     outcome = outcome if outcome is not None else service_order_detail(spark, source)
     acc = outcome.filter(c("accepted"))
-    uses = (_new_ids(acc, t.raw("services_used"), "usage_id", "usage_id")
+    uses = (new_ids(acc, t.raw("services_used"), "usage_id", "usage_id")
             .select("usage_id", "reservation_id", "service_id", "quantity", "unit_price", "total_price",
                     c("request_ts").alias("used_date"), F.lit("Completed").alias("status"),
                     c("request_ts").alias("created_at")))
@@ -495,7 +495,7 @@ def maintenance_opening_effects(spark: SparkSession, source, outcome: DataFrame
     outcome = outcome if outcome is not None else open_maintenance_requests(spark, source)
     req = _requests(t, "open_maintenance").select("request_id", "request_ts", "title")
     acc = outcome.filter(c("accepted")).join(req, "request_id")
-    new = (_new_ids(acc, t.maintenance_requests, "request_id", "new_request_id")
+    new = (new_ids(acc, t.maintenance_requests, "request_id", "new_request_id")
            .select(c("new_request_id").alias("request_id"), "room_id", "assigned_to", "title", "priority",
                    F.lit("Open").alias("status"), c("request_ts").alias("created_at")))
     urgent = acc.filter(c("priority").isin("Critical", "High"))
@@ -746,7 +746,7 @@ def no_show_effects(spark: SparkSession, source, run_date=BATCH_RUN_DATE, outcom
     # what was paid leaves a balance instead.
     refunds = (outcome.filter(c("refund_amount") < 0)
                .withColumn("request_ts", at).withColumn("request_id", c("reservation_id")))
-    refunds = (_new_ids(refunds, t.raw("payments"), "payment_id", "payment_id")
+    refunds = (new_ids(refunds, t.raw("payments"), "payment_id", "payment_id")
                .select("payment_id", "reservation_id", "customer_id", c("refund_amount").alias("amount"),
                        F.lit("Refund").alias("payment_method"), c("request_ts").alias("payment_date"),
                        F.lit("Completed").alias("status")))

@@ -103,6 +103,11 @@ DESK_REQUESTS = _schema(
     ("first_name", _S), ("last_name", _S), ("email", _S), ("phone", _S), ("reason", _S),
 )
 
+CUSTOMER_CHANGES = _schema(
+    ("change_id", _L), ("customer_id", _L), ("changed_at", _TS),
+    ("total_spending_before", T.DecimalType(15, 2)), ("total_spending_after", T.DecimalType(15, 2)),
+)
+
 #: table name -> (declared schema, key column). Keys identify a row: in tables
 #: that may be delivered with repeats, rows sharing a key are exact copies.
 TABLES: dict[str, tuple[T.StructType, str]] = {
@@ -118,4 +123,5 @@ TABLES: dict[str, tuple[T.StructType, str]] = {
     "employee_shifts": (EMPLOYEE_SHIFTS, "shift_id"),
     "change_feed": (CHANGE_FEED, "change_id"),
     "desk_requests": (DESK_REQUESTS, "request_id"),
+    "customer_changes": (CUSTOMER_CHANGES, "change_id"),
 }

@@ -82,6 +82,10 @@ class Tables:
             return df.repartition(within).dropDuplicates([within, key])
         return df.dropDuplicates([key])
 
+    def replacing(self, **frames: DataFrame) -> "Tables":
+        """The same tables, but for those given."""
+        return Tables(self.spark, self.folder, {**self._frames, **frames})
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in TABLES:
             return self.once(name)

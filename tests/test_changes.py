@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 import pytest
 
 from innsight.plans import changes as ch
@@ -30,3 +32,13 @@ CASES = [
 def test_changes_match_sql(spark, sf_dir, odd_dir, fn, sql, which):
     folder = sf_dir if which == "sf" else odd_dir
     assert_same_rows(fn(spark, folder), duck_for(folder), sql)
+
+
+def test_payment_corrections(spark):
+    kind = "payment_id long, customer_id long, amount decimal(10,2)"
+    before = spark.createDataFrame([(1, 7, Decimal("5.00")), (1, 7, Decimal("5.00")), (2, 7, Decimal("-1234.50")),
+                                    (3, 8, Decimal("9.99"))], kind)
+    after = spark.createDataFrame([(1, 7, Decimal("0.00")), (3, 8, Decimal("9.99")), (4, 8, Decimal("1.00"))], kind)
+    assert sorted(tuple(r) for r in ch.payment_corrections(before, after).collect()) == [
+        (1, "PAYMENTS", "UPDATE", "amount:5.00", "amount:0.00"),
+        (2, "PAYMENTS", "DELETE", "amount:-1234.50,cust:7", None)]
