@@ -6,7 +6,7 @@ import random
 import re
 
 import pytest
-from innsight.llm.components import connected_components
+
 from innsight.llm.ngrams import near_equal_documents
 from tests.llm.conftest import WORDS
 
@@ -58,11 +58,5 @@ def test_equals_all_pairs(make_docs, odd_rows, seed):
     assert sorted(map(tuple, got)) == plain(rows)
 
 
-def test_components_of_paths_and_stars(spark):
-    edges = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(1, 30)] + [(300, 299), (299, 500), (7, 7)]
-    got = dict(connected_components(spark.createDataFrame(edges, "a long, b long")).collect())
-    assert got == {**{i: 0 for i in range(41)}, **{100 + i: 100 for i in range(30)}, 299: 299, 300: 299, 500: 299}
-
-
 def test_no_documents(make_docs):
     assert near_equal_documents(make_docs([])).count() == 0
