@@ -24,12 +24,12 @@ from innsight.llm.corpus import bytes_of, lowered, pieces, settled, span_hashes,
 CELLS = 1 << 16
 #: Words of a document passage, and from one passage to the next.
 PASSAGE, STEP = 24, 8
-#: Latent directions, and extra ones that the random start works with.
-RANK, EXTRA = 192, 16
+#: Extra latent directions that the random start works with.
+EXTRA = 16
 #: Share of all words from which a word is a stop word.
 COMMON = 1e-3
-#: Benchmark passages searched for in one pass over the corpus.
-BLOCK = 1024
+#: Benchmark passages searched for in one pass over the corpus, about. Each adds a latent direction.
+BLOCK = 256
 #: Punctuation parts words as white space does.
 _PLAIN = np.arange(256, dtype=np.uint8)
 _PLAIN[[c for c in range(128) if not chr(c).isalnum()]] = 32
@@ -221,7 +221,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_cosine: float = 0.28
     ``common`` is the share of the passage's words in the longest common subsequence, ``answer``
     that of its more telling half of words found there. Word frequencies come from all documents.
     Null and empty texts hold nothing; a benchmark passage without words is in no document.
-    The benchmark is a stated query set: it is searched for in blocks of ``BLOCK`` passages.
+    The benchmark is a stated query set: it is searched for in blocks of about ``BLOCK`` passages.
     """
     idf = word_weights(docs)
     wanted = benchmark.where("text IS NOT NULL").select("item_id", "text").distinct()
@@ -234,7 +234,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_cosine: float = 0.28
         data, offsets = bytes_of(pa.array(rows["text"], pa.string()))
         words, bounds = words_of(data, offsets)
         vocabulary = np.unique(words)
-        latent = latent_directions(wanted.where(F.col("block") == block), idf, vocabulary, RANK)
+        # With a direction for each different passage, none is too far from all of them to be found.
+        latent = latent_directions(wanted.where(F.col("block") == block), idf, vocabulary, rows["text"].nunique())
         row, place, value = _tfidf(rows["text"], idf, vocabulary)
         vectors = np.zeros((len(rows), latent.shape[1]), np.float32)
         np.add.at(vectors, row, latent[place] * value[:, None].astype(np.float32))

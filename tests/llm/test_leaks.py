@@ -31,3 +31,16 @@ def test_leaks(spark, make_docs, odd_rows):
     assert len(got) >= 0.9 * len(planted)
     assert find_leaks(make_docs([]), benchmark).count() == 0
     assert find_leaks(make_docs(rows[:5]), benchmark.limit(0)).count() == 0
+
+
+def test_passages_unlike_all_others_are_found(spark, make_docs):
+    """Many passages come in two versions, which makes their directions the leading ones; a few stand alone."""
+    rng = random.Random(8)
+    new = lambda n: ["".join(rng.choices("abcdefghijklmnop", k=7)) for _ in range(n)]
+    items = [new(24) for _ in range(30)]
+    for _ in range(220):
+        words = new(24)
+        items += [words, [*words[:-1], *new(1)]]
+    docs = make_docs([(i, " ".join(new(100) + items[i] + new(100))) for i in range(30)])
+    benchmark = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in find_leaks(docs, benchmark).collect()} == {(i, i) for i in range(30)}
