@@ -24,6 +24,8 @@ from innsight.llm.corpus import bytes_of, lowered, pieces, settled, span_hashes,
 CELLS = 1 << 16
 #: Words of a document passage, and from one passage to the next.
 PASSAGE, STEP = 24, 8
+#: Words of a benchmark passage; longer items are cut into passages that overlap by a document passage.
+LONGEST = 64
 #: Extra latent directions that the random start works with.
 EXTRA = 16
 #: Share of all words from which a word is a stop word.
@@ -37,10 +39,14 @@ _PLAIN[[c for c in range(128) if not chr(c).isalnum()]] = 32
 
 @dataclass
 class Index:
-    """Benchmark passages in latent space, and what maps words there."""
+    """Benchmark items, their passages in latent space, and what maps words there.
+
+    The passages of an item lie together, from its place in ``first``.
+    """
 
     items: list
     words: list[np.ndarray]
+    first: np.ndarray
     idf: np.ndarray
     vocabulary: np.ndarray
     latent: np.ndarray
@@ -54,6 +60,18 @@ def words_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     return span_hashes(data, starts, ends), np.searchsorted(text, np.arange(len(offsets)))
 
 
+def passages_of(texts: pd.Series) -> pd.Series:
+    """Each text cut into passages of at most ``LONGEST`` words; ``PASSAGE`` words in a row are whole in one."""
+    out = []
+    for text in texts:
+        data, offsets = bytes_of(pa.array([text], pa.string()))
+        data = data[offsets[0]:offsets[1]]
+        starts, ends, _ = word_spans(_PLAIN[data], offsets - offsets[0])
+        begin = range(0, max(len(starts) - PASSAGE, min(len(starts), 1)), LONGEST - PASSAGE)
+        out.append([data[starts[i]:ends[min(i + LONGEST, len(ends)) - 1]].tobytes().decode() for i in begin])
+    return pd.Series(out, dtype=object)
+
+
 def _cells(words: np.ndarray) -> np.ndarray:
     return (words & np.uint64(CELLS - 1)).astype(np.int64)
 
@@ -197,7 +215,8 @@ def search(batches: Iterator[pa.RecordBatch], index: Index, least_cosine: float,
             # Directions keep lengths: a passage whose image is short is near no benchmark passage.
             long = np.sqrt(np.einsum("ij,ij->i", image, image)) >= least_cosine * norm[near]
             near, image = near[long], image[long]
-            likeness = (image @ index.vectors.T) / norm[near, None]
+            # An item is as near as the nearest of its passages.
+            likeness = np.maximum.reduceat(image @ index.vectors.T, index.first, axis=1) / norm[near, None]
             for p, k in zip(*np.nonzero(likeness >= least_cosine)):
                 w, text = near[p], int(owner[near[p]])
                 key = (a + text, int(k))
@@ -219,30 +238,36 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_cosine: float = 0.28
     """Documents that hold a benchmark passage: doc_id, item_id, cosine, common, answer.
 
     ``common`` is the share of the passage's words in the longest common subsequence, ``answer``
-    that of its more telling half of words found there. Word frequencies come from all documents.
+    that of its more telling half of words found there. Long items are searched for by their parts and
+    confirmed as a whole. Word frequencies come from all documents.
     Null and empty texts hold nothing; a benchmark passage without words is in no document.
     The benchmark is a stated query set: it is searched for in blocks of about ``BLOCK`` passages.
     """
     idf = word_weights(docs)
-    wanted = benchmark.where("text IS NOT NULL").select("item_id", "text").distinct()
-    number = max(1, -(-wanted.count() // BLOCK))
-    wanted = settled(wanted.withColumn("block", F.pmod(F.xxhash64("text"), F.lit(number))))
+    cut = F.pandas_udf(passages_of, "array<string>")
+    wanted = settled(benchmark.where("text IS NOT NULL").select("item_id", "text").distinct()
+                     .withColumn("passages", cut("text")).where(F.size("passages") > 0))
+    number = max(1, -(-(wanted.agg(F.sum(F.size("passages"))).first()[0] or 0) // BLOCK))
+    wanted = wanted.withColumn("block", F.pmod(F.xxhash64("text"), F.lit(number)))
     kinds = [df.schema[c].dataType.simpleString() for df, c in ((docs, "doc_id"), (benchmark, "item_id"))]
     result = None
     for block in range(number):
-        rows = wanted.where(F.col("block") == block).toPandas()
+        part = wanted.where(F.col("block") == block)
+        rows = part.toPandas()
         data, offsets = bytes_of(pa.array(rows["text"], pa.string()))
         words, bounds = words_of(data, offsets)
         vocabulary = np.unique(words)
+        texts = rows["passages"].explode()
         # With a direction for each different passage, none is too far from all of them to be found.
-        latent = latent_directions(wanted.where(F.col("block") == block), idf, vocabulary, rows["text"].nunique())
-        row, place, value = _tfidf(rows["text"], idf, vocabulary)
-        vectors = np.zeros((len(rows), latent.shape[1]), np.float32)
+        latent = latent_directions(part.select(F.explode("passages").alias("text")), idf, vocabulary, texts.nunique())
+        row, place, value = _tfidf(texts, idf, vocabulary)
+        vectors = np.zeros((len(texts), latent.shape[1]), np.float32)
         np.add.at(vectors, row, latent[place] * value[:, None].astype(np.float32))
         vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-6)
-        full = np.flatnonzero(np.diff(bounds) > 0)
+        sizes = rows["passages"].map(len).to_numpy(np.int64)
         shared = docs.sparkSession.sparkContext.broadcast(Index(
-            rows["item_id"].iloc[full].tolist(), [words[bounds[i]:bounds[i + 1]] for i in full], idf, vocabulary, latent, vectors[full]))
+            rows["item_id"].tolist(), [words[a:b] for a, b in zip(bounds, bounds[1:])], np.cumsum(sizes) - sizes,
+            idf, vocabulary, latent, vectors))
 
         def found(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for pdf in search(batches, shared.value, least_cosine, least_common, least_answer):

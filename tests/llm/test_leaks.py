@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
-from innsight.llm.leaks import find_leaks
+import pandas as pd
+
+from innsight.llm.leaks import LONGEST, PASSAGE, find_leaks, passages_of
 
 
 def test_leaks(spark, make_docs, odd_rows):
@@ -44,3 +46,21 @@ def test_passages_unlike_all_others_are_found(spark, make_docs):
     docs = make_docs([(i, " ".join(new(100) + items[i] + new(100))) for i in range(30)])
     benchmark = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string")
     assert {(r.doc_id, r.item_id) for r in find_leaks(docs, benchmark).collect()} == {(i, i) for i in range(30)}
+
+
+def test_long_items_are_found(spark, make_docs):
+    rng = random.Random(9)
+    new = lambda n: ["".join(rng.choices("abcdefghijklmnop", k=7)) for _ in range(n)]
+    items = [new(n) for n in (30, 400, 900, 1500, 3000)]
+    docs = make_docs([(i, " ".join(new(200) + x + new(200))) for i, x in enumerate(items)])
+    benchmark = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in find_leaks(docs, benchmark).collect()} == {(i, i) for i in range(5)}
+
+
+def test_every_run_of_words_is_whole_in_a_passage():
+    for n in (0, 1, 24, 64, 65, 104, 105, 300):
+        words = [f"é{i}" for i in range(n)]
+        got = [p.split(", ") for p in passages_of(pd.Series([", ".join(words) + "!"]))[0]]
+        assert all(len(p) <= LONGEST for p in got) and bool(got) == bool(n)
+        runs = {tuple(p[k:k + PASSAGE]) for p in got for k in range(max(1, len(p) - PASSAGE + 1))}
+        assert {tuple(words[k:k + PASSAGE]) for k in range(max(1, n - PASSAGE + 1)) if n} == runs
