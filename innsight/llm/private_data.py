@@ -2,7 +2,7 @@
 
 The tagger is a character-level bidirectional LSTM with a conditional random field on top, trained
 here from labelled spans. It reads overlapping windows around digits and at signs, without which
-none of the four kinds exists. What the windows find is reconciled over the whole text.
+none of the forms it knows exists. What the windows find is reconciled over the whole text.
 """
 
 from __future__ import annotations
@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 from innsight.llm.corpus import table
 
 KINDS = ("email", "ip", "card", "phone")
-#: Characters of a window, and from one window to the next in a long region.
-WINDOW, STRIDE = 64, 32
+#: Characters of a window to learn from, and of one to search.
+WINDOW, SEARCHED = 64, 144
+#: Spans up to this length lie whole in a searched window; around longer addresses it is widened, up to ``WIDEST``.
+REACH, WIDEST = 64, 576
 HIDDEN = 24
 
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -263,13 +265,16 @@ def labelled_windows(texts: list[str], count: int = 1400, seed: int = 9) -> tupl
 
 
 def windows(text: str) -> list[int]:
-    """Starts of overlapping windows that cover every region of digits and at signs with room around."""
+    """Starts of windows such that each span of up to ``REACH`` characters with a digit or at sign is whole in one.
+
+    Whole means that the window shows a character on both sides of it, unless the text ends there.
+    """
     out, covered = [], -1
     for m in TRIGGER.finditer(text):
-        if m.start() >= covered:
-            start = max(0, m.start() - (WINDOW - STRIDE) // 2) if not out or m.start() > covered + STRIDE else out[-1] + STRIDE
-            out.append(start)
-            covered = start + WINDOW - (WINDOW - STRIDE) // 2
+        # ``covered`` is the last place where a span can begin and be whole in a window so far.
+        while m.start() > covered:
+            out.append(max(0, m.start() - REACH, covered))
+            covered = out[-1] + SEARCHED - 1 - REACH
     return out
 
 
@@ -289,24 +294,33 @@ def _valid(kind: int, text: str) -> bool:
 def tagged_spans(texts: list[str], net: Tagger) -> list[list[Span]]:
     """Spans that the tagger finds in each text.
 
-    Where windows overlap, a span counts if one window sees it whole, away from its cut edges. Of
-    overlapping spans the longest stays, then the leftmost.
+    Where windows overlap, a span counts if one window sees it whole, away from its cut edges. A
+    window that cuts an address is widened on that side and read again. Of overlapping spans the
+    longest stays, then the leftmost.
     """
-    places = [(i, s) for i, text in enumerate(texts) for s in windows(text)]
+    places = {(i, s, s + SEARCHED) for i, text in enumerate(texts) for s in windows(text)}
     found: list[set[Span]] = [set() for _ in texts]
-    for k in range(0, len(places), 512):
-        part = places[k:k + 512]
-        x = np.array([(encode(texts[i][s:s + WINDOW]) + [4] * WINDOW)[:WINDOW] for i, s in part])
-        for (i, start), tags in zip(part, best_tags(net, x)):
-            begins = np.flatnonzero(tags % 2 == 1)
-            for b in begins:
-                e = b + 1
-                while e < WINDOW and tags[e] == tags[b] + 1:
-                    e += 1
-                cut = b == 0 and start > 0 or e == WINDOW and start + e < len(texts[i])
-                span = texts[i][start + b:start + e]
-                if not cut and span == span.strip() and span and _valid(kind := int(tags[b] - 1) // 2, span):
-                    found[i].add((kind, int(start + b), int(start + e)))
+    while places:
+        wider = set()
+        for width in sorted({end - start for _, start, end in places}):
+            alike = sorted(p for p in places if p[2] - p[1] == width)
+            for k in range(0, len(alike), 256):
+                part = alike[k:k + 256]
+                x = np.array([(encode(texts[i][s:e]) + [4] * width)[:width] for i, s, e in part])
+                for (i, start, end), tags in zip(part, best_tags(net, x)):
+                    for b in np.flatnonzero(tags % 2 == 1):
+                        e = b + 1
+                        while e < width and tags[e] == tags[b] + 1:
+                            e += 1
+                        kind = int(tags[b] - 1) // 2
+                        before, after = b == 0 and start > 0, e == width and end < len(texts[i])
+                        span = texts[i][start + b:start + e]
+                        if before or after:
+                            if kind == 0 and "@" in span and width < WIDEST:
+                                wider.add((i, max(0, start - REACH * before), end + REACH * after))
+                        elif span and span == span.strip() and _valid(kind, span):
+                            found[i].add((kind, int(start + b), int(start + e)))
+        places = wider
     out = []
     for spans in found:
         kept: list[Span] = []

@@ -8,7 +8,8 @@ import re
 import numpy as np
 import pytest
 from innsight.llm.private_data import (
-    KINDS, find_private_data, gradients, labelled_windows, luhn, new_tagger, pattern_spans, tagged_spans, train,
+    KINDS, REACH, SEARCHED, find_private_data, gradients, labelled_windows, luhn, new_tagger, pattern_spans, tagged_spans, train,
+    windows,
 )
 
 PLAIN = [r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
@@ -58,6 +59,23 @@ def test_tagger_adds_other_forms(net):
     assert [{KINDS[k] for k, *_ in spans} for spans in tagged_spans(texts, net)] == [{"phone"}, {"card"}, set(), set()]
 
 
+def test_long_addresses_are_found_whole(net):
+    names = ["jonathan.fitzgerald", "maximiliane.oberhuber", "bartholomew.wigglesworth"]
+    texts = [f"{'plain words of running text ' * 3}{name} @ example.com and more words after it" for name in names]
+    assert [[t[a:b] for _, a, b in spans] for t, spans in zip(texts, tagged_spans(texts, net))] == [[f"{n} @ example.com"] for n in names]
+
+
+def test_windows_hold_every_span_whole():
+    rng = random.Random(3)
+    for _ in range(300):
+        text = "".join(rng.choices("a1", [rng.choice([3, 30, 300]), 1], k=rng.randint(1, 600)))
+        starts = windows(text)
+        for at in (m.start() for m in re.finditer("1", text)):
+            for a in range(max(0, at - REACH + 1), at + 1):
+                b = min(len(text), a + REACH)
+                assert any((s < a or s == a == 0) and (b < s + SEARCHED or b == len(text) <= s + SEARCHED) for s in starts)
+
+
 def test_documents(make_docs, odd_rows, net):
     far = "word " * 30_000 + "jo@mail.example.org" + " 7" * 3000
     rows = odd_rows + [(500, far), (501, "\U0001F600 10.1.2.3, +44 20 7946 0958 and (213) 555-2625")]
