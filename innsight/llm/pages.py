@@ -171,9 +171,11 @@ def induce(pages: list[str]) -> dict:
 
     The content is the deepest element that holds nearly all text that varies between pages. A
     text counts as template there only if at least four different pages have it in the same place.
+    A single page varies from none: its article elements, if any, say where the content is.
     """
-    trees = [shape([parse(p)]) for p in dict.fromkeys(pages)]
-    if not trees:
+    roots = [parse(p) for p in dict.fromkeys(pages)]
+    trees = [shape([root]) for root in roots]
+    if not trees or len(trees) == 1 and articles(roots[0]):
         return {"path": [], "template": []}
     varying, same = Counter(), Counter()
     first = trees[0]
@@ -206,22 +208,32 @@ def induce(pages: list[str]) -> dict:
     return {"path": path.split("/")[2:], "template": sorted(constant)}
 
 
+def articles(root: Node) -> list[Node]:
+    """The outermost article elements of a page, at whatever depth."""
+    out, stack = [], [root]
+    while stack:
+        node = stack.pop()
+        if node.tag == "article":
+            out.append(node)
+        else:
+            stack.extend(p for p in reversed(node.parts) if isinstance(p, Node) and not p.outside)
+    return out
+
+
 def extract(page: str | None, wrapper: dict) -> str:
-    """Text of a page's content: the blocks under the wrapper's path, or of the whole page without it."""
+    """Text of a page's content: the blocks under the wrapper's path.
+
+    A page without that path, or of a host with too few pages to align, gives its article elements,
+    or all of it if it has none.
+    """
     if not page:
         return ""
     root = parse(page)
-    # An article element says itself where the content is.
-    found, level = [], [root]
-    while level and not found:
-        found = [n for n in level if n.tag == "article"]
-        level = [p for n in level for p in n.parts if isinstance(p, Node) and not p.outside]
-    if not found:
-        found = [root]
-        for label in wrapper["path"]:
-            found = [p for n in found for p in n.parts if isinstance(p, Node) and p.label == label and not p.outside]
+    found = [root] if wrapper["path"] else []
+    for label in wrapper["path"]:
+        found = [p for n in found for p in n.parts if isinstance(p, Node) and p.label == label and not p.outside]
     dropped = frozenset(wrapper["template"])
-    return "\n".join(x for n in found or [root] for x in blocks(n, dropped))
+    return "\n".join(x for n in found or articles(root) or [root] for x in blocks(n, dropped))
 
 
 def extract_texts(pages: DataFrame) -> DataFrame:

@@ -28,6 +28,15 @@ def test_articles_with_and_without_an_article_element(spark):
     assert all(r.n_chars == len(r.text) for r in got.values())
 
 
+def test_content_is_found_behind_a_teaser_article(spark):
+    page = ("<body><article><p>Teaser</p></article><div><section><article><h1>Story {i}</h1><p>What happened in {i}, told"
+            " at length</p></article></section></div></body>")
+    rows = [(i, f"http://a.example.com/{i}", page.format(i=i)) for i in range(12)] + [(50, "http://b.example.com/", page.format(i=50))]
+    got = {r.page_id: r.text for r in extract_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(got[i] == f"Story {i}\nWhat happened in {i}, told at length" for i in range(12))
+    assert got[50] == "Teaser\nStory 50\nWhat happened in 50, told at length"
+
+
 def test_what_stays_the_same_is_template():
     pages = [f"<body><div><h2>News</h2><p>Story {i} told at length</p><blockquote>Sign up today</blockquote></div></body>" for i in range(6)]
     wrapper = induce(pages)
