@@ -691,21 +691,19 @@ def apply_assignments(requests: DataFrame, assigned: DataFrame) -> DataFrame:
             .withColumn("assigned_to", F.coalesce(c("assigned_to"), c("_to"))).select(*requests.columns))
 
 
-def weekly_shift_plan(spark: SparkSession, source, as_of=SNAPSHOT_AS_OF, lookback_days: int = 28) -> DataFrame:
+def weekly_shift_plan(spark: SparkSession, source, as_of=SNAPSHOT_AS_OF) -> DataFrame:
     """Next week's shifts: each department's staff rotate through the department's shift slots.
 
-    The slots of a department are the distinct (start, end) times it used in
-    the last ``lookback_days`` days; the week starts on the Monday after
+    The slots of a department are the distinct (start, end) times of all its
+    shifts, also of staff who have left; the week starts on the Monday after
     ``as_of``. Employee i of a department (by id) works slot (i + day) mod k on
     each day of the week, so everyone moves one slot further each day.
     """
     t = tables(spark, source)
     d = TF.as_date(as_of)
     start = F.next_day(TF.date_lit(d), "Mon")
-    recent = t.once("employee_shifts", (c("shift_date") >= F.date_sub(TF.date_lit(d), lookback_days))
-                    & (c("shift_date") <= TF.date_lit(d)))
     emp = t.employees.filter(c("is_active")).select("employee_id", "department_name")
-    slots = (recent.join(emp, "employee_id")
+    slots = (t.once("employee_shifts").join(t.employees.select("employee_id", "department_name"), "employee_id")
              .select("department_name", F.struct(TF.hhmm(c("start_time")).alias("start_time"),
                                                  TF.hhmm(c("end_time")).alias("end_time")).alias("slot"))
              .groupBy("department_name").agg(F.array_sort(F.collect_set("slot")).alias("slots")))
@@ -776,10 +774,8 @@ def reserve_arrival_rooms(spark: SparkSession, source, run_date=BATCH_RUN_DATE,
 
 WEEKLY_SHIFT_PLAN_SQL = """
 WITH e AS (SELECT employee_id, department_name FROM employees WHERE is_active),
-     r AS (SELECT DISTINCT * FROM employee_shifts
-           WHERE shift_date >= DATE '{d}' - INTERVAL 28 DAY AND shift_date <= DATE '{d}'),
-     sl AS (SELECT DISTINCT e.department_name, substr(trim(r.start_time), 1, 5) AS st, substr(trim(r.end_time), 1, 5) AS en
-            FROM r JOIN e ON e.employee_id = r.employee_id),
+     sl AS (SELECT DISTINCT a.department_name, substr(trim(r.start_time), 1, 5) AS st, substr(trim(r.end_time), 1, 5) AS en
+            FROM employee_shifts r JOIN employees a ON a.employee_id = r.employee_id),
      sr AS (SELECT *, row_number() OVER (PARTITION BY department_name ORDER BY st, en) AS k,
               count(*) OVER (PARTITION BY department_name) AS n FROM sl),
      staff AS (SELECT employee_id, department_name,

@@ -130,3 +130,15 @@ def test_hot_room_matches_plain_greedy(spark):
         if ok:
             taken.append((r["check_in_date"], r["check_out_date"]))
     assert out == want and 1 < sum(want.values()) < len(want)
+
+
+def test_shift_plan_covers_departments_without_recent_shifts(spark):
+    staff = [(1, "Kitchen", True), (2, "Pool", True), (3, "Spa", True), (4, "Spa", False)]
+    shifts = [(1, D(2025, 6, 27)), (2, D(2024, 8, 30)), (4, D(2025, 6, 20))]
+    source = {
+        "employees": frame(spark, "employees", [{"employee_id": i, "department_name": d, "is_active": a} for i, d, a in staff]),
+        "employee_shifts": frame(spark, "employee_shifts", [
+            {"shift_id": i, "employee_id": i, "shift_date": d, "start_time": "08:00", "end_time": "16:00"} for i, d in shifts]),
+    }
+    plan = desk.weekly_shift_plan(spark, source).collect()
+    assert sorted(r.employee_id for r in plan) == [1] * 7 + [2] * 7 + [3] * 7
