@@ -102,17 +102,24 @@ def _repairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Every turn of the repaired conversations: its place, its new role if that changes, and where it was."""
+    def table_of(out: list[tuple]) -> pd.DataFrame:
+        return pd.DataFrame(out, columns=["conversation", "place", "new_role", "position"]).astype({"position": "Int64"})
+
+    out = []
     for rows in batches:
         for conversation, codes, audit in zip(rows["conversation"], rows["codes"], rows["audit"]):
-            out, state, position = [], START, 0
+            state, position, place = START, 0, 0
             for edit in audit:
                 role = ("assistant" if state == USER else "user") if edit in "IR" else None
                 if edit != "D":
                     state = NEXT[state, role[0] if role else codes[position].lower()]
-                    out.append((conversation, len(out), role, None if edit == "I" else position))
+                    out.append((conversation, place, role, None if edit == "I" else position))
+                    place += 1
                 position += edit != "I"
-            yield pd.DataFrame(out, columns=["conversation", "place", "new_role", "position"]).astype(
-                {"position": "Int64"})
+            if len(out) >= 50_000:
+                yield table_of(out)
+                out = []
+    yield table_of(out)
 
 
 def repair_conversations(turns: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -173,8 +180,8 @@ def repair_conversations(turns: DataFrame) -> tuple[DataFrame, DataFrame]:
         *together.schema, StructField("cost", LongType()), StructField("audit", StringType()),
         StructField("illegal", LongType())])))
 
-    places = report.select("conversation", "codes", "audit").mapInPandas(
-        _places, "conversation string, place long, new_role string, position long")
+    places = settled(report.select("conversation", "codes", "audit").mapInPandas(
+        _places, "conversation string, place long, new_role string, position long"))
     texts = named.groupBy("conversation", "key1", "key2").agg(F.first("role").alias("role"), F.first("text").alias("text"))
     kept = (places.where("position IS NOT NULL")
             .join(numbered.select("conversation", "position", "key1", "key2"), ["conversation", "position"])
