@@ -108,6 +108,16 @@ CUSTOMER_CHANGES = _schema(
     ("total_spending_before", T.DecimalType(15, 2)), ("total_spending_after", T.DecimalType(15, 2)),
 )
 
+SERVICE_PRICES = _schema(("price_id", _L), ("service_id", _L), ("valid_from", _TS), ("price", _M))
+
+REGISTRATION_CARDS = _schema(
+    ("card_id", _L), ("signed_at", _TS), ("first_name", _S), ("last_name", _S), ("email", _S),
+)
+
+LONG_STAY_REQUESTS = _schema(
+    ("request_id", _L), ("customer_id", _L), ("check_in_date", _D), ("check_out_date", _D), ("room_ids", T.ArrayType(_L)),
+)
+
 #: table name -> (declared schema, key column). Keys identify a row: in tables
 #: that may be delivered with repeats, rows sharing a key are exact copies.
 TABLES: dict[str, tuple[T.StructType, str]] = {
@@ -124,4 +134,7 @@ TABLES: dict[str, tuple[T.StructType, str]] = {
     "change_feed": (CHANGE_FEED, "change_id"),
     "desk_requests": (DESK_REQUESTS, "request_id"),
     "customer_changes": (CUSTOMER_CHANGES, "change_id"),
+    "service_prices": (SERVICE_PRICES, "price_id"),
+    "registration_cards": (REGISTRATION_CARDS, "card_id"),
+    "long_stay_requests": (LONG_STAY_REQUESTS, "request_id"),
 }

@@ -25,7 +25,8 @@ from innsight.sources.schemas import TABLES
 
 #: Tables whose key never repeats: reading them needs no de-duplication.
 UNIQUE_TABLES = frozenset(
-    {"room_types", "services", "rooms", "employees", "customers", "maintenance_requests"}
+    {"room_types", "services", "rooms", "employees", "customers", "maintenance_requests",
+     "service_prices", "long_stay_requests"}
 )
 
 

@@ -14,7 +14,7 @@ from innsight.session import DEFAULT_CONF
 HOTEL_TABLES = (
     "room_types", "services", "rooms", "employees", "customers", "reservations", "payments",
     "services_used", "maintenance_requests", "employee_shifts", "change_feed", "desk_requests",
-    "customer_changes",
+    "customer_changes", "service_prices", "registration_cards", "long_stay_requests",
 )
 
 
