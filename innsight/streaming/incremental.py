@@ -13,9 +13,8 @@ instead of adding to it.
 
 * ``KeyedRecompute`` - outputs where a late row changes earlier results (the
   current image of an entity, an audit row's previous image, a status
-  history): each batch is landed by (key bucket, batch id), and the batch
-  function is re-run over everything landed for the buckets the batch
-  touched; those buckets of the result are overwritten. The result therefore
+  history): each batch is landed by key, and the batch function is re-run over
+  everything landed for the keys that the batch holds. The result therefore
   equals the batch function over all rows received so far, however the
   stream was cut into batches or restarted.
 """
@@ -31,6 +30,8 @@ from pyspark.sql import functions as F
 from innsight.sources.schemas import TABLES
 
 DYNAMIC = {"partitionOverwriteMode": "dynamic"}
+#: Up to so many keys of a batch are named in the filter that reads their landed rows.
+PUSHED_KEYS = 1000
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -113,10 +114,13 @@ def read_appended(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 class KeyedRecompute:
-    """``foreachBatch`` handler that lands rows by key bucket and recomputes the touched buckets.
+    """``foreachBatch`` handler that lands rows and recomputes the result of the keys that a batch holds.
 
-    ``derive`` maps the landed rows of some keys to result rows for exactly
-    those keys; ``result_key`` names the key column in the result.
+    ``derive`` maps all landed rows of some keys to result rows for exactly those keys; ``result_key`` names the
+    key column in the result. Each batch writes the keys it holds and their new result rows under its own id, so a
+    batch with one key reads and writes that key's rows only, and a replay overwrites what it wrote before. A
+    key's result is that of the last batch that held it, so rows that a late one disproves are gone. Rows are
+    landed by bucket in the order of the key, which lets Parquet skip other keys. Rows without a key are left out.
     """
 
     def __init__(self, out_dir: str, key: str, derive: Callable[[DataFrame], DataFrame], result_key: str,
@@ -131,30 +135,40 @@ class KeyedRecompute:
     def landed(self) -> str:
         return os.path.join(self.out_dir, "landed")
 
-    @property
-    def result(self) -> str:
-        return os.path.join(self.out_dir, "result")
-
-    def _bucket(self, col: str):
-        return F.pmod(F.xxhash64(F.col(col)), F.lit(self.buckets)).cast("int")
+    def _of_batch(self, name: str, batch_id: int) -> str:
+        return os.path.join(self.out_dir, name, f"batch_id={batch_id}")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.withColumn("bucket", self._bucket(self.key)).persist()
+        bucket = F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
+        rows = batch.filter(F.col(self.key).isNotNull()).withColumn("bucket", bucket).persist()
         try:
             touched = sorted(r[0] for r in rows.select("bucket").distinct().collect())
-            if not touched:
-                return
-            (rows.withColumn("batch_id", F.lit(batch_id)).repartition("bucket")
+            (rows.withColumn("batch_id", F.lit(batch_id)).hint("rebalance", "bucket")
+             .sortWithinPartitions("bucket", "batch_id", self.key)
              .write.mode("overwrite").options(**DYNAMIC).partitionBy("bucket", "batch_id").parquet(self.landed))
+            keys = self._of_batch("keys", batch_id)
+            rows.select(self.key).distinct().write.mode("overwrite").parquet(keys)
+            none = rows.limit(0).drop("bucket")
         finally:
             rows.unpersist()
-        landed = _read_partitions(spark, self.landed, "bucket", touched).drop("bucket", "batch_id")
-        out = self.derive(landed).withColumn("bucket", self._bucket(self.result_key)).repartition("bucket")
-        out.write.mode("overwrite").options(**DYNAMIC).partitionBy("bucket").parquet(self.result)
+        landed = _read_partitions(spark, self.landed, "bucket", touched)
+        history = none
+        if landed is not None:
+            keys = spark.read.parquet(keys)
+            few = [r[0] for r in keys.limit(PUSHED_KEYS + 1).collect()]
+            if len(few) <= PUSHED_KEYS:
+                landed = landed.filter(F.col(self.key).isin(few))
+            history = landed.join(keys, self.key, "left_semi").select(*none.columns)
+        self.derive(history).write.mode("overwrite").parquet(self._of_batch("result", batch_id))
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.result).drop("bucket")
+        """The current result."""
+        last = (spark.read.parquet(os.path.join(self.out_dir, "keys")).groupBy(F.col(self.key).alias("_key"))
+                .agg(F.max("batch_id").alias("_batch")))
+        result = spark.read.parquet(os.path.join(self.out_dir, "result"))
+        return result.join(last, (F.col(self.result_key) == F.col("_key")) & (F.col("batch_id") == F.col("_batch"))).drop(
+            "_key", "_batch", "batch_id")
 
 
 def run_until_caught_up(stream: DataFrame, handler, checkpoint: str, name: str | None = None) -> None:

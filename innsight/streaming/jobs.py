@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from innsight.functions import rules as R
 from innsight.plans import changes as CH
+from innsight.plans import live
 from innsight.session import run_dir
 from innsight.sources.tables import tables
 from innsight.streaming.incremental import (
@@ -90,6 +91,84 @@ def room_status_history(spark: SparkSession, source) -> DataFrame:
     return start_room_status_history(spark, tables(spark, source).folder, out).read(spark)
 
 
+class CleaningAlerts:
+    """Alerts for rooms left in cleaning too long, kept up to date by room.
+
+    Time passes for every room with each change of the log, so each batch also notes how far the log reaches. An
+    alert shows up once the log has reached its time, and is gone when a late update shows that the room was ready.
+    """
+
+    def __init__(self, out_dir: str, limit_hours: int = 24):
+        self.clock = os.path.join(out_dir, "clock")
+        self.rooms = KeyedRecompute(os.path.join(out_dir, "table"), "entity_id",
+                                    lambda changes: live.long_cleanings_of(changes, limit_hours), "room_id")
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        self.rooms(batch.filter(c("entity") == "room"), batch_id)
+        (batch.agg(F.max("changed_at").alias("latest")).write.mode("overwrite")
+         .parquet(os.path.join(self.clock, f"batch_id={batch_id}")))
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        latest = spark.read.parquet(self.clock).agg(F.max("latest").alias("latest"))
+        return (self.rooms.read(spark).join(F.broadcast(latest), c("due_at") <= c("latest")).drop("latest"))
+
+
+def start_overdue_cleaning_alerts(spark: SparkSession, source_dir: str, out_dir: str,
+                                  max_files_per_trigger: int | None = None, limit_hours: int = 24) -> CleaningAlerts:
+    job = CleaningAlerts(out_dir, limit_hours)
+    run_until_caught_up(table_stream(spark, source_dir, "change_feed", max_files_per_trigger), job, _paths(out_dir)[1])
+    return job
+
+
+def overdue_cleaning_alerts(spark: SparkSession, source) -> DataFrame:
+    """One alert per room left in cleaning too long, raised as room updates stream in."""
+    out = run_dir(spark, "overdue_cleaning_alerts")
+    return start_overdue_cleaning_alerts(spark, tables(spark, source).folder, out).read(spark)
+
+
+def start_services_outside_stays(spark: SparkSession, source_dir: str, out_dir: str,
+                                 max_files_per_trigger: int | None = None) -> KeyedRecompute:
+    """Match two streams, usages and reservations, by reservation; either side may come first."""
+    sides = {"usage": "services_used", "stay": "reservations"}
+    streams = [table_stream(spark, source_dir, name, max_files_per_trigger) for name in sides.values()]
+    kinds = [s.schema.simpleString() for s in streams]
+
+    def derive(rows: DataFrame) -> DataFrame:
+        usages, stays = (rows.filter(c(side).isNotNull()).select(f"{side}.*") for side in sides)
+        return live.services_outside_stays_of(usages, stays)
+
+    packed = []
+    for at, stream in enumerate(streams):
+        row = F.struct(*stream.columns)
+        packed.append(stream.select("reservation_id", *[
+            (row if i == at else F.lit(None).cast(kinds[i])).alias(side) for i, side in enumerate(sides)]))
+    job = KeyedRecompute(os.path.join(out_dir, "table"), "reservation_id", derive, "reservation_id")
+    run_until_caught_up(packed[0].unionByName(packed[1]), job, _paths(out_dir)[1])
+    return job
+
+
+def services_outside_stays(spark: SparkSession, source) -> DataFrame:
+    """Services charged to a guest who wasn't in the house that day, found as both tables stream in."""
+    out = run_dir(spark, "services_outside_stays")
+    return start_services_outside_stays(spark, tables(spark, source).folder, out).read(spark)
+
+
+def start_hourly_takings(spark: SparkSession, source_dir: str, out_dir: str,
+                         max_files_per_trigger: int | None = None) -> KeyedRecompute:
+    """Takings by hour; a late payment corrects the hour it belongs to."""
+    t = tables(spark, source_dir)
+    job = KeyedRecompute(os.path.join(out_dir, "table"), "hour", lambda rows: live.hourly_takings_of(rows, t), "hour")
+    stream = live.with_hour(table_stream(spark, source_dir, "payments", max_files_per_trigger))
+    run_until_caught_up(stream, job, _paths(out_dir)[1])
+    return job
+
+
+def hourly_takings(spark: SparkSession, source) -> DataFrame:
+    """Revenue per hour and room type, kept while payments stream in."""
+    out = run_dir(spark, "hourly_takings")
+    return start_hourly_takings(spark, tables(spark, source).folder, out).read(spark)
+
+
 # --------------------------------------------------------------------------- append-only jobs
 
 def start_ingest_change_feed(spark: SparkSession, source_dir: str, out_dir: str,

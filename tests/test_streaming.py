@@ -12,9 +12,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from innsight.plans import changes as ch
+from innsight.plans import live
 from innsight.streaming import jobs
-from innsight.streaming.incremental import append_new, read_appended
-from tests.compare import spark_rows
+from innsight.streaming.incremental import KeyedRecompute, append_new, read_appended
+from tests.compare import assert_same_rows, spark_rows
+from tests.conftest import duck_for
 
 STREAM_VS_BATCH = [
     (jobs.apply_reservation_changes, ch.apply_reservation_changes),
@@ -24,6 +26,9 @@ STREAM_VS_BATCH = [
     (jobs.payment_audit_log, ch.payment_audit_log),
     (jobs.service_usage_alerts, ch.service_usage_alerts),
     (jobs.urgent_maintenance_alerts, ch.urgent_maintenance_alerts),
+    (jobs.overdue_cleaning_alerts, live.overdue_cleanings),
+    (jobs.services_outside_stays, live.services_outside_stays),
+    (jobs.hourly_takings, live.hourly_takings),
 ]
 
 
@@ -54,6 +59,7 @@ def _split_feed(src_dir: str, dst: str, parts: int, seed: int, name: str = "chan
     (jobs.start_apply_reservation_changes, ch.apply_reservation_changes, "reservation_id"),
     (jobs.start_reservation_audit_log, ch.reservation_audit_log, "change_id"),
     (jobs.start_room_status_history, ch.room_status_history, "change_id"),
+    (jobs.start_overdue_cleaning_alerts, live.overdue_cleanings, "change_id"),
 ])
 def test_cut_and_restart_do_not_change_the_result(spark, odd_dir, start, batch_fn, key):
     work = tempfile.mkdtemp(prefix="stream-")
@@ -116,3 +122,49 @@ def test_append_without_rows_leaves_an_empty_table(spark):
     files = [f for folder, _, names in os.walk(out) for f in (os.path.join(folder, n) for n in names if n.endswith(".parquet"))]
     assert [[r.id for r in spark.read.parquet(f).collect()] for f in files if spark.read.parquet(f).count()] == [[1, 2, 3]]
     assert read_appended(spark, out).count() == 3
+
+
+@pytest.mark.parametrize("fn,sql", [
+    (live.overdue_cleanings, live.OVERDUE_CLEANING_ALERTS_SQL),
+    (live.services_outside_stays, live.SERVICES_OUTSIDE_STAYS_SQL),
+    (live.hourly_takings, live.HOURLY_TAKINGS_SQL),
+], ids=["cleanings", "services", "takings"])
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_live_figures_match_sql(spark, sf_dir, odd_dir, fn, sql, which):
+    folder = sf_dir if which == "sf" else odd_dir
+    assert_same_rows(fn(spark, folder), duck_for(folder), sql)
+
+
+def test_two_streams_in_any_order(spark, odd_dir):
+    """Half of the usages come before any reservation, the other half after all of them."""
+    work = tempfile.mkdtemp(prefix="two-streams-")
+    landing, out, staging = (os.path.join(work, x) for x in ("landing", "out", "staging"))
+    for name in ("services_used", "reservations"):
+        os.makedirs(os.path.join(landing, name))
+        os.makedirs(os.path.join(staging, name))
+    usages = _split_feed(odd_dir, os.path.join(staging, "services_used"), 2, 3, "services_used")
+    stays = _split_feed(odd_dir, os.path.join(staging, "reservations"), 2, 4, "reservations")
+    for arrived in ([usages[0]], stays, [usages[1]], []):
+        for f in arrived:
+            os.rename(f, f.replace(staging, landing))
+        job = jobs.start_services_outside_stays(spark, landing, out)
+    _same(job.read(spark), live.services_outside_stays(spark, odd_dir))
+
+
+def test_a_batch_reads_and_writes_only_its_keys(spark):
+    seen = []
+
+    def totals(rows):
+        seen.append(sorted(r.k for r in rows.collect()))
+        return rows.groupBy("k").agg(F.sum("v").alias("total")).filter("total > 0")
+
+    job = KeyedRecompute(tempfile.mkdtemp(prefix="keyed-"), "k", totals, "k", buckets=2)
+    frame = lambda rows: spark.createDataFrame(rows, "k long, v long")
+    job(frame([(k, k) for k in range(1, 9)]), 0)
+    job(frame([(3, 10)]), 1)
+    job(frame([(4, -4)]), 2)
+    job(frame([(4, -4)]), 2)  # a replay
+    job(frame([]), 3)
+    assert seen == [list(range(1, 9)), [3, 3], [4, 4], [4, 4], []]
+    assert spark.read.parquet(f"{job.out_dir}/result/batch_id=1").count() == 1
+    assert {r.k: r.total for r in job.read(spark).collect()} == {1: 1, 2: 2, 3: 13, 5: 5, 6: 6, 7: 7, 8: 8}
