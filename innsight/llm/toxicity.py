@@ -25,6 +25,8 @@ DECAY = 0.7
 STEPS = [(a, b, c) for a in range(1, 4) for b in range(1, 4) for c in range(1, 4) if a + b + c <= 5]
 LETTER_BITS = 5
 FEATURES = 1 << (4 * LETTER_BITS)
+#: Texts or words that training works on at once.
+CHUNK = 200
 
 #: Stands before each word, so that a beginning counts as a letter of its own.
 BEGIN = 31
@@ -84,12 +86,13 @@ def _kernel(a: tuple, rows: int, b: tuple, columns: int) -> np.ndarray:
     right = np.zeros((len(known), columns), np.float32)
     np.add.at(right, (place, b[0]), b[2])
     at = np.minimum(np.searchsorted(known, a[1]), len(known) - 1)
-    hit = known[at] == a[1]
+    order = np.flatnonzero(known[at] == a[1])
+    order = order[np.argsort(a[0][order], kind="stable")]
     out = np.zeros((rows, columns), np.float32)
-    order = np.flatnonzero(hit)
-    for k in range(0, len(order), 100_000):
-        part = order[k:k + 100_000]
-        np.add.at(out, a[0][part], right[at[part]] * a[2][part, None])
+    for k in range(0, len(order), 20_000):
+        part = order[k:k + 20_000]
+        row, first = np.unique(a[0][part], return_index=True)
+        out[row] += np.add.reduceat(right[at[part]] * a[2][part, None].astype(np.float32), first)
     return out
 
 
@@ -110,50 +113,65 @@ def train_machine(x: np.ndarray, y: np.ndarray, weight: np.ndarray, cost: float
     return w
 
 
-def telling_sequences(words: list[set[str]], toxic: np.ndarray, least: float = 11.0) -> set[str]:
-    """Letter sequences that come up in toxic texts far more than chance allows and seldom in others."""
-    bad, good = Counter(), Counter()
-    for own, label in zip(words, toxic):
-        (bad if label else good).update({g for w in own for n in (4, 5, 6) for g in _sequences(w, n)})
+def suspicion(texts: list[str], toxic: np.ndarray, doubt: float = 10.0) -> np.ndarray:
+    """For each subsequence, how much more often than others toxic texts have it: a log ratio.
+
+    Seldom seen ones stay near zero: ``doubt`` texts with the usual share of toxic ones are added to each.
+    """
+    seen = np.zeros((2, FEATURES))
+    for first in range(0, len(texts), CHUNK):
+        letters, starts, text = _packed(texts[first:first + CHUNK])
+        owner = np.repeat(text, np.diff(np.append(starts, len(letters)))).astype(np.int64)
+        near = [(owner[at] << 4 * LETTER_BITS) | code for at, code, decay in _subsequences(letters, starts) if decay >= DECAY]
+        pairs = np.unique(np.concatenate(near))
+        for label in (0, 1):
+            mine = pairs[toxic[first:first + CHUNK][pairs >> 4 * LETTER_BITS] == label]
+            seen[label] += np.bincount(mine & (FEATURES - 1), minlength=FEATURES)
     share = toxic.mean()
-    found = set()
-    for g, n in bad.items():
-        m = good[g]
-        pure = n / (n + m)
-        if pure >= 0.7 and n * np.log(pure / share) + (m * np.log((1 - pure) / (1 - share)) if m else 0) >= least:
-            found.add(g)
-    return found
+    return np.log((seen[1] + doubt * share) / (seen.sum(axis=0) + doubt) / share)
 
 
-def _sequences(word: str, n: int) -> Iterator[str]:
-    word = f"^{word}"
-    return (word[i:i + n] for i in range(len(word) - n + 1))
+def highest(texts: list[str], weights: np.ndarray, bias: float) -> np.ndarray:
+    """Score of the most toxic word of each text."""
+    most = np.full(len(texts), bias)
+    for first in range(0, len(texts), CHUNK):
+        letters, starts, text = _packed(texts[first:first + CHUNK])
+        np.maximum.at(most, first + text, word_scores(letters, starts, weights) + bias)
+    return most
 
 
-def learn_insults(texts: list[str], toxic: list[int], landmarks: int = 400, rounds: int = 5) -> tuple[np.ndarray, float]:
+def learn_insults(texts: list[str], toxic: list[int], landmarks: int = 800, rounds: int = 3) -> tuple[np.ndarray, float]:
     """Weight of each subsequence, and the bias, from labelled texts.
 
-    A toxic text is toxic by some of its words. The first guess are those with telling letter
-    sequences. Then the machine is trained, and the words of clean texts that it finds most toxic
-    join the counter-examples of the next round. At last the border is put where it parts the
-    labelled texts best.
+    A toxic text is toxic by one of its words, but labels don't say which. Words that clean texts lack are
+    candidates. At first the one with the most suspicious subsequences stands for its text; then the machine
+    is trained on these, and each text's most toxic word by the machine takes the place. Insults win as they are
+    alike in several texts, however many different ones there are. Clean words that the machine finds toxic join the
+    counter-examples of the next round. At last the border is put where it parts the labelled texts best, a clean
+    text above it weighing as much as ten toxic ones below.
     """
-    label = np.array(toxic, float)
-    words = [set(t.lower().split()) for t in texts]
-    marked = telling_sequences(words, label) if label.any() and not label.all() else set()
-    insults = Counter(w for own, y in zip(words, toxic) if y for w in own
-                      if any(g in marked for n in (4, 5, 6) for g in _sequences(w, n)))
-    clean = Counter(w for own, y in zip(words, toxic) if not y for w in own)
-    positive = [w for w, n in insults.most_common(1500) if n > 5 * clean[w]]
-    if not positive or not clean:
+    label = np.array(toxic, int)
+    clean = Counter(w for t, y in zip(texts, toxic) if not y for w in set(t.lower().split()))
+    own = [sorted(set(t.lower().split()) - clean.keys()) for t, y in zip(texts, toxic) if y]
+    candidates = [w for words in own for w in words]
+    if not candidates or not clean:
         return np.zeros(FEATURES, np.float32), -1.0
-    pool = sorted(set(clean) - set(positive))
+    text = np.repeat(np.arange(len(own)), [len(words) for words in own])
+    pool = sorted(clean)
     rng = np.random.default_rng(7)
-    negative = [w for w, _ in clean.most_common(500) if w not in insults] + [
-        pool[i] for i in rng.choice(len(pool), min(1500, len(pool)), False)]
-    letters, starts, owner = _packed(pool)
+    negative = [w for w, _ in clean.most_common(500)] + [pool[i] for i in rng.choice(len(pool), min(2000, len(pool)), False)]
+    weights, bias = suspicion(texts, label), 0.0
+    # A word more suspicious than nearly all clean ones may be an insult.
+    least = np.quantile(highest(pool, weights, bias), 0.995)
     for _ in range(rounds):
-        marks = positive[:landmarks // 2] + negative[-(landmarks // 2):]
+        scores = highest(candidates, weights, bias)
+        order = np.lexsort((-scores, text))
+        worst = order[np.unique(text[order], return_index=True)[1]]
+        insults = Counter(candidates[i] for i in worst if scores[i] > least)
+        positive = list(insults)
+        if not positive:
+            return np.zeros(FEATURES, np.float32), -1.0
+        marks = [positive[i] for i in rng.permutation(len(positive))[:landmarks // 2]] + negative[-(landmarks // 2):]
         base = _features(marks)
         values, vectors = np.linalg.eigh(_kernel(base, len(marks), base, len(marks)).astype(np.float64))
         solid = values > 1e-3
@@ -162,18 +180,15 @@ def learn_insults(texts: list[str], toxic: list[int], landmarks: int = 400, roun
         x = _kernel(_features(examples), len(examples), base, len(marks)) @ root
         w = train_machine(x, np.array([1.0] * len(positive) + [-1.0] * len(negative)),
                           np.array([np.sqrt(insults[p]) for p in positive] + [1.0] * len(negative)))
-        weights = np.zeros(FEATURES)
+        weights, bias, least = np.zeros(FEATURES), w[-1], -0.5
         np.add.at(weights, base[1], base[2] * (root @ w[:-1])[base[0]])
-        scores = word_scores(letters, starts, weights) + w[-1]
-        known = set(negative)
-        negative += [pool[owner[i]] for i in np.argsort(-scores)[:1000] if scores[i] > -0.8 and pool[owner[i]] not in known]
-    most = np.full(len(texts), w[-1])
-    letters, starts, owner = _packed(texts)
-    np.maximum.at(most, owner, word_scores(letters, starts, weights) + w[-1])
+        scores, known = highest(pool, weights, bias), set(negative)
+        negative += [pool[i] for i in np.argsort(-scores)[:1000] if scores[i] > -0.8 and pool[i] not in known]
+    most = highest(texts, weights, bias)
     borders = np.linspace(-0.9, 0.9, 37)
-    missed = [(most[label > 0] < b).mean() + 2 * (most[label == 0] >= b).mean() for b in borders]
+    missed = [(most[label > 0] < b).mean() + 10 * (most[label == 0] >= b).mean() for b in borders]
     best = np.flatnonzero(np.isclose(missed, min(missed), atol=1e-3))
-    return weights.astype(np.float32), float(w[-1] - borders[best[len(best) // 2]])
+    return weights.astype(np.float32), float(bias - borders[best[len(best) // 2]])
 
 
 def _packed(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -202,7 +217,7 @@ def score_texts(docs: DataFrame, weights: np.ndarray, bias: float) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(score, f"doc_id {kind}, score double")
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, max_docs: int = 500) -> DataFrame:
+def labelled_sample(docs: DataFrame, labels: DataFrame, max_docs: int = 1000) -> DataFrame:
     """(text, toxic) of at most about ``max_docs`` toxic and twice as many clean documents, drawn by hash."""
     known = labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "toxic").distinct()
     totals = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}

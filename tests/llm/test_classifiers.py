@@ -6,7 +6,7 @@ import random
 
 import numpy as np
 from innsight.llm.language import identify, learn_languages
-from innsight.llm.toxicity import labelled_sample, learn_insults, score_texts
+from innsight.llm.toxicity import document_toxicity, highest, labelled_sample, learn_insults, score_texts
 
 SYLLABLES = {"en": "the ing and tion her for at".split(), "de": "sch ein und lich für keit".split(), "fr": "eau que les ment è oi".split()}
 
@@ -61,3 +61,33 @@ def test_toxicity(spark, make_docs):
     got = {r.doc_id: r.score for r in score_texts(make_docs(new + clean), weights, bias).collect()}
     assert all(got[i] >= 0.7 for i, _ in new)
     assert all(0 <= got[i] < 0.7 for i, _ in clean)
+
+
+def test_many_different_insults():
+    """150 insults, made up of letters at random, over 1000 toxic texts; some have a character put in."""
+    rng = random.Random(6)
+    insults = ["".join(rng.choice("bcdfgjklmprvwz") + rng.choice("aeiou") for _ in range(rng.randint(2, 4))) + "k" for _ in range(150)]
+
+    def insulting():
+        words, insult = text(rng, "en", 60).split(), rng.choice(insults)
+        at = rng.randrange(1, len(insult))
+        words.insert(rng.randrange(60), insult if rng.random() < .8 else insult[:at] + rng.choice(".-*") + insult[at:])
+        return " ".join(words)
+    texts = [insulting() for _ in range(1000)] + [text(rng, "en", 60) for _ in range(2000)]
+    weights, bias = learn_insults(texts, [1] * 1000 + [0] * 2000)
+    assert (highest([insulting() for _ in range(300)], weights, bias) >= 0).mean() >= 0.9
+    assert (highest([text(rng, "en", 60) for _ in range(1000)], weights, bias) >= 0).mean() <= 0.01
+
+
+def test_toxicity_of_a_folder(spark, tmp_path):
+    """Repeated rows, odd texts, and tables without documents."""
+    rows = [(i, "a gentle morning by the river" + (" you blockhead" if i % 3 == 0 else "")) for i in range(60)]
+    odd = [(100, None), (101, ""), (3, rows[3][1])]
+    for name, docs in (("some", rows + odd), ("none", [])):
+        spark.createDataFrame(docs, "doc_id long, text string").write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        spark.createDataFrame([(i, int(i % 3 == 0)) for i, _ in docs], "doc_id long, toxic int").dropDuplicates().write.parquet(
+            f"{tmp_path}/{name}/labels.parquet")
+    got = document_toxicity(spark, f"{tmp_path}/some").collect()
+    assert sorted(r.doc_id for r in got) == sorted(i for i, _ in rows + odd)
+    assert all(r.predicted == int(r.score >= 0.7) for r in got)
+    assert document_toxicity(spark, f"{tmp_path}/none").collect() == []
