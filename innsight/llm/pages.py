@@ -1,29 +1,34 @@
 """Main text of web pages by wrapper induction.
 
-Pages of one host share a template. A few of them are aligned by simple tree matching: what stays
-the same belongs to the template, what varies is content. The part of the tree that holds most of
-the varying text is where the host keeps its articles.
+Pages of one host share a few layouts. Some pages of each are aligned by simple tree matching: what stays the
+same belongs to the template, what varies is content. The part of the tree that holds most of the varying text is
+where the layout keeps its articles. Texts inside of it that most pages of the layout repeat are counted over all of
+them and belong to the template too.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html as entities
 import json
 import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import groupby
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from innsight.llm.corpus import table
+from innsight.llm.corpus import settled, table
 
-#: Pages of a host that its wrapper is induced from.
+#: Pages of a layout that are aligned to find where its content lies.
 SAMPLE_PAGES = 8
-#: Copies of each wrapper, so that the pages of a large host are joined by many tasks.
-SALTS = 16
+#: Pages of a layout from which on its repeated texts are looked for, and the share of pages that has to repeat one.
+LEAST_PAGES, TEMPLATE_SHARE = 4, 0.6
+#: A layout with more than this part of all pages is joined by several tasks.
+LARGE = 1024
 
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe)\b.*?(?:</\1\s*>|\Z)"
                    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.S | re.I)
@@ -40,6 +45,12 @@ OUTSIDE_MARKS = set("""ad ads advert adverts advertisement advertising banner br
 consent cookie cookies disqus footer login menu modal nav navbar navigation newsletter notice notices popup promo
 promoted related reply replies responses search share sharing sidebar signup social sponsor sponsored subscribe
 toolbar widget""".split())
+#: Words that go with those in one name, as in site-footer or nav-bar; any other word changes what a name says.
+LAYOUT_WORDS = set("""area bar block bottom box container global header inner item items left links list main outer page
+panel post right row section site top wrap wrapper""".split())
+#: Elements that are never dropped for their class.
+NEVER_OUTSIDE = {"html", "body", "main"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6", "dt", "th", "caption"}
 #: An opening element ends an open one of these kinds.
 ENDS = {"p": {"p"}, "li": {"li"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"},
         "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}}
@@ -55,6 +66,21 @@ class Node:
     parts: list = field(default_factory=list)
 
 
+def marks_of(attributes: str) -> set[str]:
+    """Words in class, id or role by which an element lies outside of articles.
+
+    A name counts if all of its words do or belong to layout: cookie-notice and site-footer do, no-sidebar,
+    has-comments and search-result don't.
+    """
+    out = set()
+    for found in MARK.findall(attributes):
+        for name in "".join(found).split():
+            words = set(re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1-\2", name).lower())) - {""}
+            if words <= OUTSIDE_MARKS | LAYOUT_WORDS:
+                out |= words & OUTSIDE_MARKS
+    return out
+
+
 def parse(page: str) -> Node:
     """Tree of a page; formatting elements are dissolved into their block."""
     root = Node("", "", False)
@@ -77,8 +103,7 @@ def parse(page: str) -> Node:
             path[-1].parts.append(" ")
         if not tag or tag in VOID and tag != "hr":
             continue
-        marks = {w for x in MARK.findall(m.group(4)) for w in re.split(r"[^a-z]+", "".join(x).lower())} & OUTSIDE_MARKS \
-            if "=" in m.group(4) else set()
+        marks = marks_of(m.group(4)) if "=" in m.group(4) and tag not in NEVER_OUTSIDE else set()
         if tag not in BLOCKS and tag not in OUTSIDE and not marks and not m.group(2):
             continue
         if m.group(2):
@@ -93,39 +118,65 @@ def parse(page: str) -> Node:
         path[-1].parts.append(node)
         if tag != "hr" and not m.group(4).endswith("/"):
             path.append(node)
+        if tag in {"main", "h1"}:
+            # What holds the main part or the title of the page isn't outside, whatever its class says.
+            for above in path:
+                above.outside = above.outside and above.tag in OUTSIDE | {"header"}
     path[-1].parts.append(page[at:])
     return root
 
 
-def blocks(node: Node, dropped: frozenset[str] = frozenset()) -> list[str]:
-    """Texts of an element's blocks in page order, without what lies outside of articles or is in ``dropped``."""
+def blocks(node: Node) -> list[tuple[str, str]]:
+    """(label, text) of an element's blocks in page order, without what lies outside of articles."""
     out, text = [], []
 
     def flush() -> None:
         line = " ".join(entities.unescape("".join(text)).split())
         if line:
-            out.append(line)
+            out.append((label[-1], line))
         text.clear()
 
-    stack = [iter(node.parts)]
+    stack, label = [iter(node.parts)], [node.label]
     while stack:
         part = next(stack[-1], None)
         if part is None:
-            stack.pop()
             flush()
+            stack.pop()
+            label.pop()
         elif isinstance(part, str):
             text.append(part)
         elif not part.outside:
             if part.tag in BLOCKS:
                 flush()
-                if not dropped or f"{part.label} {' '.join(blocks(part))}" not in dropped:
-                    stack.append(iter(part.parts))
-            else:
-                stack.append(iter(part.parts))
-    flush()
+            stack.append(iter(part.parts))
+            label.append(part.label if part.tag in BLOCKS else label[-1])
     return out
 
 
+def runs(rows: list[tuple[str, str]]) -> list[list[tuple[str, str]]]:
+    """Neighbouring blocks of one kind together: a list or a row of paragraphs belongs to the template as a whole."""
+    return [list(run) for _, run in groupby(rows, key=lambda row: row[0])]
+
+
+def layout_of(root: Node) -> str:
+    """The containers of a page down to the fourth level, by which pages of one layout are told from others."""
+    found, level = set(), [("", root)]
+    for _ in range(4):
+        level = [(f"{path}/{p.label}", p) for path, n in level for p in n.parts
+                 if isinstance(p, Node) and not p.outside and p.tag in {"html", "body", "main", "div", "section", "article", "table"}]
+        found |= {path for path, _ in level}
+    return " ".join(sorted(found))
+
+
+def item_hash(label: str, text: str) -> int:
+    """Number that stands for an element's text, or for a layout."""
+    return int.from_bytes(hashlib.blake2b(f"{label} {text}".encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
+
+
+def run_hash(run: list[tuple[str, str]]) -> int:
+    return item_hash(run[0][0], "\n".join(text for _, text in run))
+
+
 @dataclass
 class Shape:
     """A tree for matching: like neighbours are one node, and each node has the text right under it."""
@@ -166,18 +217,17 @@ def match(a: Shape, b: Shape) -> tuple[int, list[tuple[Shape, Shape]]]:
     return n + 1, [(a, b), *pairs]
 
 
-def induce(pages: list[str]) -> dict:
-    """Wrapper of a host: the path to its content, and template texts that lie inside it.
+def induce(pages: list[str]) -> list[str]:
+    """Labels on the way to the content of pages that share a layout.
 
-    The content is the deepest element that holds nearly all text that varies between pages. A
-    text counts as template there only if at least four different pages have it in the same place.
-    A single page varies from none: its article elements, if any, say where the content is.
+    The content is the deepest element that holds nearly all text that varies between pages, and at least half
+    of all text, as pages that are copies of each other vary little. A single page varies from none, so the way is
+    empty.
     """
-    roots = [parse(p) for p in dict.fromkeys(pages)]
-    trees = [shape([root]) for root in roots]
-    if not trees or len(trees) == 1 and articles(roots[0]):
-        return {"path": [], "template": []}
-    varying, same = Counter(), Counter()
+    trees = [shape([parse(p)]) for p in dict.fromkeys(pages)]
+    if len(trees) < 2:
+        return []
+    varying, whole = Counter(), Counter()
     first = trees[0]
 
     def texts(s: Shape) -> Iterator[Shape]:
@@ -188,24 +238,26 @@ def induce(pages: list[str]) -> dict:
     aligned = [match(first, t)[1] for t in trees[1:]]
     for s in texts(first):
         varying[s.path] += len(s.text)
+        whole[s.path] += len(s.text)
     for pairs in aligned:
         for a, b in pairs:
             if a.text == b.text:
                 varying[a.path] -= len(a.text) / len(aligned)
-                same[(a.path, a.label, a.text)] += 1
             else:
                 varying[a.path] += len(b.text)
-    mass = Counter()
-    for path, n in varying.items():
-        steps = path.split("/")
-        for k in range(1, len(steps) + 1):
-            mass["/".join(steps[:k])] += n
-    total = max(mass.values(), default=0)
-    full = [p for p, n in mass.items() if n >= 0.9 * total and p.rpartition("/")[2].split(".")[0] not in {"p", "h1", "h2", "li"}]
-    path = max(full, key=lambda p: p.count("/"), default="/")
-    constant = [f"{label} {text}" for (p, label, text), n in same.items()
-                if text and p.startswith(path + "/") and n == len(aligned) >= 3]
-    return {"path": path.split("/")[2:], "template": sorted(constant)}
+
+    def below(own: Counter) -> Counter:
+        out = Counter()
+        for path, n in own.items():
+            steps = path.split("/")
+            for k in range(1, len(steps) + 1):
+                out["/".join(steps[:k])] += n
+        return out
+
+    moving, mass = below(varying), below(whole)
+    full = [p for p, n in moving.items() if n >= 0.9 * max(moving.values()) and mass[p] >= 0.5 * max(mass.values())
+            and p.rpartition("/")[2].split(".")[0] not in {"p", "li", *HEADINGS}]
+    return max(full, key=lambda p: p.count("/"), default="/").split("/")[2:]
 
 
 def articles(root: Node) -> list[Node]:
@@ -220,55 +272,92 @@ def articles(root: Node) -> list[Node]:
     return out
 
 
-def extract(page: str | None, wrapper: dict) -> str:
-    """Text of a page's content: the blocks under the wrapper's path.
+def extract(root: Node, way: list[str], template: frozenset[int] = frozenset()) -> str:
+    """Text of a page's content: the blocks at the end of ``way``, without those in ``template``.
 
-    A page without that path, or of a host with too few pages to align, gives its article elements,
-    or all of it if it has none.
+    A page without that element, or with a layout of its own, gives its article elements, or all of it if it has
+    none. A heading of the template stays if text follows that doesn't belong to it. Where the template would take
+    half of the text or more, the pages are copies, and all text stays.
     """
-    if not page:
-        return ""
-    root = parse(page)
-    found = [root] if wrapper["path"] else []
-    for label in wrapper["path"]:
+    found = [root] if way else []
+    for label in way:
         found = [p for n in found for p in n.parts if isinstance(p, Node) and p.label == label and not p.outside]
-    dropped = frozenset(wrapper["template"])
-    return "\n".join(x for n in found or articles(root) or [root] for x in blocks(n, dropped))
+    parts = runs([row for n in found or articles(root) or [root] for row in blocks(n)])
+    fixed = [run_hash(run) in template for run in parts]
+    sizes = [sum(len(text) for _, text in run) for run in parts]
+    if 2 * sum(n for n, f in zip(sizes, fixed) if f) >= sum(sizes):
+        fixed = [False] * len(parts)
+    out, follows = [], False
+    for run, f in zip(reversed(parts), reversed(fixed)):
+        if not f or follows and run[0][0].split(".")[0] in HEADINGS:
+            out += [text for _, text in reversed(run)]
+        follows = not f
+    return "\n".join(reversed(out))
 
 
 def extract_texts(pages: DataFrame) -> DataFrame:
     """Main text of every page: page_id, url, text, n_chars.
 
-    Wrappers come from at most ``SAMPLE_PAGES`` pages per host, drawn by hash. Pages without a
-    host share one. A null or empty page has an empty text.
+    Content is looked for per host and layout. The way to it comes from aligning up to ``SAMPLE_PAGES`` pages, drawn
+    by hash; template texts inside of it are counted over all pages. Pages without a host share one. A null or
+    empty page has an empty text, repeated rows stay, and other columns are not read.
     """
     hosted = pages.select("page_id", "url", "html", F.coalesce(F.lower(F.regexp_extract(
         "url", r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//([^/?#]*)", 1)), F.lit("")).alias("host"))
-    draw = Window.partitionBy("host").orderBy(F.xxhash64("url", "html"))
-    sample = hosted.where("html != ''").withColumn("nth", F.row_number().over(draw)).where(F.col("nth") <= SAMPLE_PAGES)
-
-    def wrapper(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"host": [key[0]], "wrapper": [json.dumps(induce(pdf.sort_values("nth")["html"].tolist()))]})
 
-    wrappers = (sample.select("host", "nth", "html").groupBy("host").applyInPandas(wrapper, "host string, wrapper string")
-                .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))))
+    def outlines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            roots = [parse(page) for page in rows["html"]]
+            rows["layout"] = [item_hash(layout_of(root), "") for root in roots]
+            rows["items"] = [list({run_hash(run) for run in runs(blocks(root))}) for root in roots]
+            yield rows
+
+    outlined = hosted.where("html != ''").select("host", "html").mapInPandas(
+        outlines, "host string, html string, layout long, items array<long>")
+    place = ["host", "layout"]
+    # The item null counts the pages of a layout.
+    seen = settled(outlined.select(*place, F.explode(F.array_append("items", F.lit(None))).alias("item"))
+                   .groupBy(*place, "item").agg(F.count("*").alias("n")))
+    totals = seen.where("item IS NULL").select(*place, F.col("n").alias("pages"))
+    templates = (seen.where(F.col("item").isNotNull() & (F.col("n") >= LEAST_PAGES)).join(totals, place)
+                 .where(F.col("n") >= TEMPLATE_SHARE * F.col("pages")).groupBy(*place)
+                 .agg(F.collect_list("item").alias("template")))
+
+    draw = Window.partitionBy(*place).orderBy(F.xxhash64("html"), "html")
+    sample = (outlined.select(*place, "html").withColumn("nth", F.dense_rank().over(draw)).where(F.col("nth") <= SAMPLE_PAGES)
+              .groupBy(*place, "nth").agg(F.first("html").alias("html")))
+
+    def ways(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"host": [key[0]], "layout": [key[1]], "way": [induce(rows.sort_values("nth")["html"].tolist())]})
+
+    wrappers = (sample.groupBy(*place).applyInPandas(ways, "host string, layout long, way array<string>")
+                .join(templates, place, "left").where("size(way) > 0 OR template IS NOT NULL")
+                .groupBy("host").agg(F.to_json(F.collect_list(F.struct("layout", "way", "template"))).alias("wrapper")))
+    # At most LARGE hosts have more pages than this; each is joined in parts of about so many.
+    part_pages = max(1, (totals.agg(F.sum("pages")).first()[0] or 0) // LARGE)
+    large = (totals.groupBy("host").agg(F.sum("pages").alias("pages")).where(F.col("pages") > part_pages)
+             .select("host", F.ceil(F.col("pages") / part_pages).cast("int").alias("parts")))
+    copied = (wrappers.join(F.broadcast(large), "host", "left")
+              .select("host", "wrapper", F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)).alias("part")))
 
     def texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known: dict[str, dict] = {}
-        for pdf in batches:
+        for rows in batches:
             out = []
-            for page, packed in zip(pdf["html"], pdf["wrapper"]):
-                packed = packed if isinstance(packed, str) else '{"path": [], "template": []}'
+            for page, packed in zip(rows["html"], rows["wrapper"]):
+                packed = packed if isinstance(packed, str) else "[]"
                 if packed not in known:
                     if len(known) > 1000:
                         known.clear()
-                    known[packed] = json.loads(packed)
-                out.append(extract(page if isinstance(page, str) else "", known[packed]))
-            yield pd.DataFrame({"page_id": pdf["page_id"], "url": pdf["url"], "text": out, "n_chars": [len(t) for t in out]})
+                    known[packed] = {w["layout"]: (w["way"], frozenset(w.get("template") or ())) for w in json.loads(packed)}
+                root = parse(page if isinstance(page, str) else "")
+                out.append(extract(root, *known[packed].get(item_hash(layout_of(root), ""), ([],))))
+            yield pd.DataFrame({"page_id": rows["page_id"], "url": rows["url"], "text": out, "n_chars": [len(t) for t in out]})
 
     kind = pages.schema["page_id"].dataType.simpleString()
-    return (hosted.withColumn("salt", F.pmod(F.xxhash64("page_id", "url"), F.lit(SALTS)).cast("int"))
-            .join(wrappers, ["host", "salt"], "left").select("page_id", "url", "html", "wrapper")
+    return (hosted.join(F.broadcast(large), "host", "left")
+            .withColumn("part", F.coalesce(F.pmod(F.xxhash64("page_id", "url"), F.col("parts")), F.lit(0)).cast("int"))
+            .join(copied, ["host", "part"], "left").select("page_id", "url", "html", "wrapper")
             .mapInPandas(texts, f"page_id {kind}, url string, text string, n_chars long"))
 
 

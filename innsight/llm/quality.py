@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from innsight.llm.corpus import WORD_PATTERN, settled, table
 
-#: Rates a document is judged by, with the least value that can count against it.
-RATES = {"symbol_rate": 0.1, "repeat_rate": 0.3, "dup_line_rate": 0.3}
+#: Rates a document is judged by; high ones speak against it.
+RATES = ("symbol_rate", "repeat_rate", "dup_line_rate")
+#: Ranks at which the distribution of a rate is looked at.
+RANKS = [0.5, 0.55, 0.6, 0.65, 0.7, 0.75, 0.8, 0.85, 0.9, 0.95, 0.98]
 #: Bits of a packed element that hold a word's position.
 POSITION_BITS = 24
 
@@ -70,31 +72,54 @@ def measures(docs: DataFrame) -> DataFrame:
                     repeated_words(F.col("words")).alias("n_repeat_words")))
 
 
-def judge(docs: DataFrame, spread: float = 6.0) -> DataFrame:
+def gap_limit(sketch: Column, clear: float = 0.6, place: float = 0.8) -> Column:
+    """Where the bulk of a rate ends and its outliers begin; null if no gap parts them.
+
+    The gap is the widest one between neighbouring quantiles of the upper half. It has to be ``clear`` of the whole
+    distance there, and the limit lies at ``place`` of the way across it, nearer to the outliers.
+    """
+    ranks = F.array(*[F.lit(r) for r in RANKS])
+
+    def across(q: Column) -> Column:
+        steps = F.transform(F.sequence(F.lit(1), F.lit(len(RANKS) - 1)),
+                            lambda i: F.struct((F.get(q, i) - F.get(q, i - 1)).alias("gap"), F.get(q, i - 1).alias("start")))
+        whole = F.get(q, F.lit(len(RANKS) - 1)) - F.get(q, F.lit(0))
+        return _with(F.array_max(steps), lambda s: F.when((s["gap"] > 0) & (s["gap"] >= clear * whole), s["start"] + place * s["gap"]))
+
+    return _with(F.kll_sketch_get_quantile_double(sketch, ranks), across)
+
+
+def group_limits(rated: DataFrame, least: int = 200) -> DataFrame:
+    """Limit of each rate per language and source, from KLL sketches, which merge: _lang, _source, <rate>_limit.
+
+    A group with fewer than ``least`` documents, or without a gap of its own, has the limit of all groups together;
+    without a gap there either, the limit is null.
+    """
+    groups = settled(rated.groupBy("lang", "source").agg(F.count("*").alias("n"), *[F.kll_sketch_agg_double(r).alias(r) for r in RATES]))
+    whole = groups.agg(*[F.kll_merge_agg_double(r).alias(r) for r in RATES]).select(
+        *[gap_limit(F.col(r)).alias(f"{r}_all") for r in RATES])
+    return groups.join(F.broadcast(whole)).select(
+        F.col("lang").alias("_lang"), F.col("source").alias("_source"),
+        *[F.coalesce(F.when(F.col("n") >= least, gap_limit(F.col(r))), F.col(f"{r}_all")).alias(f"{r}_limit") for r in RATES])
+
+
+def judge(docs: DataFrame, least: int = 200) -> DataFrame:
     """Measures of every document with base_failed and kept.
 
-    A document fails the base rule with under 50 words or with more than half of them in
-    repeated windows. For the others each rate has a limit of its own per language and source:
-    the upper quartile plus ``spread`` times the distance between the quartiles, never under the
-    floor in ``RATES``. The quartiles come from KLL sketches, which merge, so a large source costs
-    no more than a small one. Null languages and sources form groups; a null text has no words.
+    A document fails the base rule with under 50 words or with more than half of them in repeated windows. The others
+    are kept unless a rate is above its limit, which adapts to their language and source (:func:`group_limits`).
+    Null languages and sources form groups; a null text has no words. An empty table stays empty.
     """
     most = F.greatest("n_words", F.lit(1))
     rated = settled(measures(docs).select(
         "*", (F.col("n_symbols") / F.greatest("word_chars", F.lit(1))).alias("symbol_rate"),
         (F.col("n_repeat_words") / most).alias("repeat_rate"),
         (F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1))).alias("dup_line_rate")))
-    sketches = rated.groupBy("lang", "source").agg(*[F.kll_sketch_agg_double(r).alias(r) for r in RATES])
-    quartile = F.kll_sketch_get_quantile_double
-    limits = sketches.select(
-        F.col("lang").alias("_lang"), F.col("source").alias("_source"),
-        *[F.greatest(F.lit(floor), quartile(r, F.lit(0.75))
-                     + spread * (quartile(r, F.lit(0.75)) - quartile(r, F.lit(0.25)))).alias(f"{r}_limit")
-          for r, floor in RATES.items()])
     within = F.lit(True)
     for r in RATES:
-        within = within & (F.col(r) <= F.col(f"{r}_limit"))
+        within = within & F.coalesce(F.col(r) <= F.col(f"{r}_limit"), F.lit(True))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    limits = group_limits(rated, least)
     return (rated.join(limits, F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source")))
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                     failed.alias("base_failed"), (~failed & within).alias("kept")))

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 
-from innsight.llm.quality import judge, measures
+from innsight.llm.quality import RANKS, RATES, group_limits, judge, measures
 
 
 def plain(text):
@@ -25,13 +26,42 @@ def test_measures_equal_plain_python(make_docs, odd_rows):
     assert have == sorted((r[0], plain(r[1])) for r in rows)
 
 
+def prose(i, marks=0):
+    """80 words, the first ``marks`` of them with three symbols."""
+    return " ".join(f"word{i * k % 97}{chr(97 + k % 26)}{k}" + "###" * (k < marks) for k in range(80))
+
+
 def test_verdicts(make_docs):
-    clean = [(i, " ".join(f"word{i * k % 97}{chr(97 + k % 26)}{k}" for k in range(80)), "en", "a") for i in range(40)]
-    bad = [(90, clean[0][1].replace(" ", "### "), "en", "a"), (91, "few words", "en", "a"), (92, None, None, None)]
-    kept = {r.doc_id: r.kept for r in judge(make_docs(clean + bad)).collect()}
-    assert all(kept[i] for i, *_ in clean)
+    clean = [(i, prose(i), "en", "a") for i in range(400)]
+    bad = [(1000 + i, prose(i, 80), "en", "a") for i in range(40)] + [(91, "few words", "en", "a"), (92, None, None, None)]
+    rows = [r for r in clean if r[0] not in (91, 92)] + bad
+    kept = {r.doc_id: r.kept for r in judge(make_docs(rows)).collect()}
+    assert all(kept[i] for i in range(400) if i not in (91, 92))
     assert not any(kept[i] for i, *_ in bad)
 
 
+def test_equal_rates_get_the_verdict_of_their_group(make_docs):
+    """A forum writes with symbols as a rule, an encyclopedia doesn't: the same text is an outlier in one only."""
+    rows = [(i, prose(i, 30 + i % 5), "en", "forum") for i in range(300)] + [(1000 + i, prose(i), "en", "wiki") for i in range(300)]
+    rows += [(2000 + i, prose(i, 30), "en", "wiki") for i in range(30)] + [(3000 + i, prose(i, 80), "en", "forum") for i in range(30)]
+    rows += [(4000 + i, prose(i), "de", "forum") for i in range(5)]
+    kept = {r.doc_id: r.kept for r in judge(make_docs(rows)).collect()}
+    assert all(kept[i] for i in [*range(300), *range(1000, 1300), *range(4000, 4005)])
+    assert not any(kept[i] for i in [*range(2000, 2030), *range(3000, 3030)])
+
+
+def test_limits_against_exact_quantiles(spark):
+    rng = random.Random(2)
+    rows = [(lang, "a", *(abs(rng.gauss(0, s)) + (5 if rng.random() < .08 else 0) for _ in RATES))
+            for lang, s in (("en", .1), ("de", .5)) for _ in range(1500)]
+    rated = spark.createDataFrame(rows, f"lang string, source string, {', '.join(f'{r} double' for r in RATES)}")
+    for limit in group_limits(rated).collect():
+        for k, rate in enumerate(RATES):
+            values = sorted(r[2 + k] for r in rows if r[0] == limit["_lang"])
+            q = [values[int(rank * len(values))] for rank in RANKS]
+            gap, start = max((b - a, a) for a, b in zip(q, q[1:]))
+            assert abs(limit[f"{rate}_limit"] - start - .8 * gap) < .3
+
+
 def test_no_documents(make_docs):
     assert judge(make_docs([])).count() == 0
