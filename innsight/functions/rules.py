@@ -48,6 +48,11 @@ def money(col: Column) -> Column:
     return col.cast("decimal(10,2)")
 
 
+def stripped(col: Column) -> Column:
+    """Text without white space at its ends, tabs and line breaks included."""
+    return F.regexp_replace(col, r"^\s+|\s+$", "")
+
+
 def norm_status(col: Column) -> Column:
     """Status text compared trimmed and case-insensitively."""
     return F.lower(F.trim(col))

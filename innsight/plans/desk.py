@@ -77,9 +77,9 @@ def registration_detail(spark: SparkSession, source) -> DataFrame:
     """Customer registrations with normalised names and e-mails; duplicate addresses refused."""
     t = tables(spark, source)
     req = _requests(t, "register")
-    fn, ln, em = F.trim(c("first_name")), F.trim(c("last_name")), F.lower(F.trim(c("email")))
+    fn, ln, em = F.trim(c("first_name")), F.trim(c("last_name")), F.lower(R.stripped(c("email")))
     missing = fn.isNull() | (fn == "") | ln.isNull() | (ln == "") | em.isNull() | (em == "")
-    known = (t.customers.select(F.lower(F.trim(c("email"))).alias("email")).filter(c("email").isNotNull())
+    known = (t.customers.select(F.lower(R.stripped(c("email"))).alias("email")).filter(c("email").isNotNull())
              .distinct().withColumn("_exists", F.lit(True)))
     q = (req.select("request_id", "request_ts", fn.alias("first_name"), ln.alias("last_name"), em.alias("email"),
                     "phone", missing.alias("_missing"))
@@ -101,9 +101,10 @@ def register_customers(spark: SparkSession, source) -> DataFrame:
 
 REGISTER_CUSTOMERS_SQL = """
 WITH q AS (SELECT DISTINCT * FROM desk_requests WHERE kind = 'register'),
-     n AS (SELECT request_id, request_ts, trim(first_name) AS fn, trim(last_name) AS ln, lower(trim(email)) AS em, phone FROM q),
+     n AS (SELECT request_id, request_ts, trim(first_name) AS fn, trim(last_name) AS ln,
+             lower(trim(email, E' \\t\\n\\r')) AS em, phone FROM q),
      m AS (SELECT *, (fn IS NULL OR fn = '' OR ln IS NULL OR ln = '' OR em IS NULL OR em = '') AS missing,
-             em IN (SELECT lower(trim(email)) FROM customers WHERE email IS NOT NULL) AS ex FROM n),
+             em IN (SELECT lower(trim(email, E' \\t\\n\\r')) FROM customers WHERE email IS NOT NULL) AS ex FROM n),
      w AS (SELECT request_id, row_number() OVER (PARTITION BY em ORDER BY request_ts, request_id) AS rn
            FROM m WHERE NOT missing AND NOT coalesce(ex, false)),
      r AS (SELECT m.*, CASE WHEN missing THEN 'missing_field' WHEN ex OR w.rn IS NULL OR w.rn > 1 THEN 'duplicate_email' END AS reason

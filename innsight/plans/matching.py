@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from innsight.functions import rules as R
 from innsight.sources.tables import tables
 
 c = F.col
@@ -18,7 +19,7 @@ PREFIX = 16
 
 def email_key(email: Column) -> Column:
     """An address in lower case without surrounding white space; null if nothing is left."""
-    return F.nullif(F.lower(F.regexp_replace(email, r"^\s+|\s+$", "")), F.lit(""))
+    return F.nullif(F.lower(R.stripped(email)), F.lit(""))
 
 
 def near_addresses(left: DataFrame, right: DataFrame, most: int = 2) -> DataFrame:

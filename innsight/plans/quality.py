@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innsight.functions import rules as R
+from innsight.session import run_dir
 from innsight.sources.schemas import TABLES
 from innsight.sources.tables import tables
 
@@ -287,7 +288,7 @@ def classify_reservations(spark: SparkSession, source) -> DataFrame:
 
 def ingest_reservations(spark: SparkSession, source) -> DataFrame:
     """Clean reservations: declared schema, repeats removed, status normalised, bad rows left out."""
-    return classify_reservations(spark, source).filter(c("reason").isNull()).drop("reason")
+    return load_reservations(spark, source, run_dir(spark, "clean-reservations"))
 
 
 INGEST_RESERVATIONS_SQL = """
@@ -326,7 +327,7 @@ def classify_service_usage(spark: SparkSession, source) -> DataFrame:
 
 def ingest_service_usage(spark: SparkSession, source) -> DataFrame:
     """Clean service usages: repeats removed, bad rows left out."""
-    return classify_service_usage(spark, source).filter(c("reason").isNull()).drop("reason")
+    return load_service_usage(spark, source, run_dir(spark, "clean-service-usage"))
 
 
 INGEST_SERVICE_USAGE_SQL = """
@@ -355,7 +356,7 @@ def classify_payments(spark: SparkSession, source) -> DataFrame:
 
 def ingest_payments(spark: SparkSession, source) -> DataFrame:
     """Clean payment ledger: repeats removed, invalid rows left out (refunds are negative by intent)."""
-    return classify_payments(spark, source).filter(c("reason").isNull()).drop("reason")
+    return load_payments(spark, source, run_dir(spark, "clean-payments"))
 
 
 INGEST_PAYMENTS_SQL = """
@@ -368,31 +369,31 @@ WHERE amount <> 0
 """
 
 
-def write_split(classified: DataFrame, out_dir: str, month_of: Column) -> None:
-    """Write the clean rows partitioned by month and the quarantined rows with their reason.
+def write_split(classified: DataFrame, out_dir: str, month_of: Column) -> DataFrame:
+    """Write the clean rows partitioned by month and the quarantined rows with their reason; return the clean ones.
 
     Overwrites both tables, so rerunning on the same input leaves the same tables.
     """
-    classified = classified.withColumn("month", F.date_format(month_of, "yyyy-MM"))
-    (classified.filter(c("reason").isNull()).drop("reason")
-     .repartition("month").write.mode("overwrite").partitionBy("month").parquet(f"{out_dir}/clean"))
-    (classified.filter(c("reason").isNotNull())
-     .write.mode("overwrite").parquet(f"{out_dir}/quarantine"))
+    clean = classified.filter(c("reason").isNull()).drop("reason")
+    (clean.withColumn("month", F.date_format(month_of, "yyyy-MM")).hint("rebalance", "month")
+     .write.mode("overwrite").partitionBy("month").parquet(f"{out_dir}/clean"))
+    classified.filter(c("reason").isNotNull()).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    return classified.sparkSession.read.schema(clean.schema).parquet(f"{out_dir}/clean").select(*clean.columns)
 
 
-def load_reservations(spark: SparkSession, source, out_dir: str) -> None:
+def load_reservations(spark: SparkSession, source, out_dir: str) -> DataFrame:
     """Cleaning load of reservations, clean table partitioned by check-in month."""
-    write_split(classify_reservations(spark, source), out_dir, c("check_in_date"))
+    return write_split(classify_reservations(spark, source), out_dir, c("check_in_date"))
 
 
-def load_service_usage(spark: SparkSession, source, out_dir: str) -> None:
+def load_service_usage(spark: SparkSession, source, out_dir: str) -> DataFrame:
     """Cleaning load of service usages, clean table partitioned by usage month."""
-    write_split(classify_service_usage(spark, source), out_dir, c("used_date"))
+    return write_split(classify_service_usage(spark, source), out_dir, c("used_date"))
 
 
-def load_payments(spark: SparkSession, source, out_dir: str) -> None:
+def load_payments(spark: SparkSession, source, out_dir: str) -> DataFrame:
     """Cleaning load of payments, clean ledger partitioned by payment month."""
-    write_split(classify_payments(spark, source), out_dir, c("payment_date"))
+    return write_split(classify_payments(spark, source), out_dir, c("payment_date"))
 
 
 # --------------------------------------------------------------------------- duplicates and access
@@ -476,7 +477,13 @@ def ingest_quarantine(spark: SparkSession, source) -> DataFrame:
     return _union(parts).filter(c("reason").isNotNull())
 
 
-def write_rule_quarantine(spark: SparkSession, source, out_dir: str) -> None:
+def write_rule_quarantine(spark: SparkSession, source, out_dir: str) -> DataFrame:
     """Write the rows that break value rules, with their rule names, as a quarantine table by source table."""
-    (check_rule_violations(spark, source).repartition("table_name")
-     .write.mode("overwrite").partitionBy("table_name").parquet(out_dir))
+    broken = check_rule_violations(spark, source)
+    broken.hint("rebalance", "table_name").write.mode("overwrite").partitionBy("table_name").parquet(out_dir)
+    return spark.read.schema(broken.schema).parquet(out_dir).select(*broken.columns)
+
+
+def quarantine_rule_violations(spark: SparkSession, source) -> DataFrame:
+    """The quarantine table of a check of all value rules."""
+    return write_rule_quarantine(spark, source, run_dir(spark, "quarantine"))
