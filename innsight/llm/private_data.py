@@ -367,8 +367,11 @@ def find_private_data(docs: DataFrame, net: Tagger) -> DataFrame:
 
 def learn_tagger(docs: DataFrame, max_docs: int = 200) -> Tagger:
     """A tagger trained on windows of at most ``max_docs`` documents, drawn by hash, with labelled spans."""
-    rows = docs.where("text != ''").select("text", F.xxhash64("text").alias("draw"))
-    return train(*labelled_windows([r["text"] for r in rows.orderBy("draw").limit(max_docs).collect()]))
+    # Hashes are spread evenly, so a bound on them leaves a few times as many rows as needed, whatever the number of tasks.
+    most = min(2 ** 63 - 1, -2 ** 63 + 8 * max_docs * 2 ** 64 // max(docs.count(), 1))
+    rows = (docs.select("text", F.xxhash64("text").alias("draw")).where(F.col("draw") <= most).where("text != ''")
+            .orderBy("draw").limit(max_docs))
+    return train(*labelled_windows([r["text"] for r in rows.collect()]))
 
 
 def private_spans(spark: SparkSession, sf_dir: str) -> DataFrame:

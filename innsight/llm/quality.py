@@ -96,11 +96,12 @@ def group_limits(rated: DataFrame, least: int = 200) -> DataFrame:
     without a gap there either, the limit is null.
     """
     groups = settled(rated.groupBy("lang", "source").agg(F.count("*").alias("n"), *[F.kll_sketch_agg_double(r).alias(r) for r in RATES]))
-    whole = groups.agg(*[F.kll_merge_agg_double(r).alias(r) for r in RATES]).select(
-        *[gap_limit(F.col(r)).alias(f"{r}_all") for r in RATES])
-    return groups.join(F.broadcast(whole)).select(
+    together = groups.groupBy(F.lit(1)).agg(*[F.kll_merge_agg_double(r).alias(r) for r in RATES])
+    whole = together.select(*[gap_limit(F.col(r)).alias(r) for r in RATES]).first() or dict.fromkeys(RATES)
+    return groups.select(
         F.col("lang").alias("_lang"), F.col("source").alias("_source"),
-        *[F.coalesce(F.when(F.col("n") >= least, gap_limit(F.col(r))), F.col(f"{r}_all")).alias(f"{r}_limit") for r in RATES])
+        *[F.coalesce(F.when(F.col("n") >= least, gap_limit(F.col(r))), F.lit(whole[r]).cast("double"))
+          .alias(f"{r}_limit") for r in RATES])
 
 
 def judge(docs: DataFrame, least: int = 200) -> DataFrame:
