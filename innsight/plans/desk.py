@@ -692,29 +692,50 @@ def apply_assignments(requests: DataFrame, assigned: DataFrame) -> DataFrame:
             .withColumn("assigned_to", F.coalesce(c("assigned_to"), c("_to"))).select(*requests.columns))
 
 
+#: How many of the first p employees (0 to 6) of a group of seven are off on each day of the week: employee p is off
+#: on days 2p and 2p + 1, counted round the week.
+OFF_BEFORE = [[sum(day in (2 * q % 7, (2 * q + 1) % 7) for q in range(p)) for day in range(7)] for p in range(7)]
+
+
 def weekly_shift_plan(spark: SparkSession, source, as_of=SNAPSHOT_AS_OF) -> DataFrame:
-    """Next week's shifts: each department's staff rotate through the department's shift slots.
+    """Next week's shifts: each department's staff rotate through its shift slots, with two days off for everyone.
 
-    The slots of a department are the distinct (start, end) times of all its
-    shifts, also of staff who have left; the week starts on the Monday after
-    ``as_of``. Employee i of a department (by id) works slot (i + day) mod k on
-    each day of the week, so everyone moves one slot further each day.
+    The slots of a department are the distinct (start, end) times of all its shifts, also of staff who have left; the
+    week starts on the Monday after ``as_of``. Days off go round the week, so that five of every seven employees work
+    on each day. They are dealt out over the slots evenly, and the first slot moves on by one each day. Where fewer
+    people work than there are slots, the slots left have a row without an employee and the status Uncovered.
     """
     t = tables(spark, source)
-    d = TF.as_date(as_of)
-    start = F.next_day(TF.date_lit(d), "Mon")
+    start = F.next_day(TF.date_lit(TF.as_date(as_of)), "Mon")
     emp = t.employees.filter(c("is_active")).select("employee_id", "department_name")
     slots = (t.once("employee_shifts").join(t.employees.select("employee_id", "department_name"), "employee_id")
              .select("department_name", F.struct(TF.hhmm(c("start_time")).alias("start_time"),
                                                  TF.hhmm(c("end_time")).alias("end_time")).alias("slot"))
              .groupBy("department_name").agg(F.array_sort(F.collect_set("slot")).alias("slots")))
-    staff = position_within(emp, ["department_name"], [c("employee_id").asc()], "_i")
-    plan = (staff.join(slots, "department_name")
-            .withColumn("_day", F.explode(F.sequence(F.lit(0), F.lit(6))))
-            .withColumn("_slot", F.element_at("slots", (F.pmod(c("_i") - 1 + c("_day"), F.size("slots")) + 1).cast("int"))))
-    return plan.select("employee_id", "department_name", F.date_add(start, c("_day")).alias("shift_date"),
-                       c("_slot.start_time").alias("start_time"), c("_slot.end_time").alias("end_time"),
-                       F.lit("Scheduled").alias("status"))
+    days = F.explode(F.sequence(F.lit(0), F.lit(6))).alias("_day")
+    table = F.array(*[F.array(*map(F.lit, row)) for row in OFF_BEFORE])
+
+    def working_before(position: Column) -> Column:
+        off = 2 * F.floor(position / 7) + F.get(F.get(table, (position % 7).cast("int")), c("_day"))
+        return position - off
+
+    def slot(turn: Column) -> Column:
+        return F.get("slots", F.pmod(turn + c("_day"), F.size("slots")).cast("int")).alias("_slot")
+
+    staff = position_within(emp, ["department_name"], [c("employee_id").asc()], "_i").withColumn("_i", c("_i") - 1)
+    on = (c("_day") != c("_i") * 2 % 7) & (c("_day") != (c("_i") * 2 + 1) % 7)
+    shifts = (staff.join(slots, "department_name").select("*", days).filter(on)
+              .select("employee_id", "department_name", "_day", slot(working_before(c("_i"))), F.lit("Scheduled").alias("status")))
+    sizes = emp.groupBy("department_name").agg(F.count("*").alias("_n"))
+    missing = (slots.join(sizes, "department_name", "left").select("*", days)
+               .withColumn("_working", working_before(F.coalesce("_n", F.lit(0))))
+               .filter(c("_working") < F.size("slots"))
+               .withColumn("_turn", F.explode(F.sequence(c("_working"), (F.size("slots") - 1).cast("long"))))
+               .select(F.lit(None).cast("long").alias("employee_id"), "department_name", "_day", slot(c("_turn")),
+                       F.lit("Uncovered").alias("status")))
+    return shifts.unionByName(missing).select(
+        "employee_id", "department_name", F.date_add(start, c("_day")).alias("shift_date"),
+        c("_slot.start_time").alias("start_time"), c("_slot.end_time").alias("end_time"), "status")
 
 
 def no_show_totals(spark: SparkSession, source, run_date=BATCH_RUN_DATE) -> DataFrame:
@@ -774,17 +795,18 @@ def reserve_arrival_rooms(spark: SparkSession, source, run_date=BATCH_RUN_DATE,
 
 
 WEEKLY_SHIFT_PLAN_SQL = """
-WITH e AS (SELECT employee_id, department_name FROM employees WHERE is_active),
-     sl AS (SELECT DISTINCT a.department_name, substr(trim(r.start_time), 1, 5) AS st, substr(trim(r.end_time), 1, 5) AS en
+WITH sl AS (SELECT DISTINCT a.department_name, substr(trim(r.start_time), 1, 5) AS st, substr(trim(r.end_time), 1, 5) AS en
             FROM employee_shifts r JOIN employees a ON a.employee_id = r.employee_id),
-     sr AS (SELECT *, row_number() OVER (PARTITION BY department_name ORDER BY st, en) AS k,
+     sr AS (SELECT *, row_number() OVER (PARTITION BY department_name ORDER BY st, en) - 1 AS k,
               count(*) OVER (PARTITION BY department_name) AS n FROM sl),
-     staff AS (SELECT employee_id, department_name,
-                 row_number() OVER (PARTITION BY department_name ORDER BY employee_id) AS i FROM e),
-     days AS (SELECT range AS day FROM range(7)),
-     monday AS (SELECT CAST(DATE '{d}' + INTERVAL (8 - isodow(DATE '{d}')) DAY AS DATE) AS m)
-SELECT staff.employee_id, staff.department_name, CAST(monday.m + INTERVAL (days.day) DAY AS DATE) AS shift_date,
-       sr.st AS start_time, sr.en AS end_time, 'Scheduled' AS status
-FROM staff CROSS JOIN days CROSS JOIN monday
-JOIN sr ON sr.department_name = staff.department_name AND sr.k = ((staff.i - 1 + days.day) % sr.n) + 1
+     staff AS (SELECT employee_id, department_name, row_number() OVER (PARTITION BY department_name ORDER BY employee_id) - 1 AS i
+               FROM employees WHERE is_active),
+     w AS (SELECT employee_id, department_name, day, row_number() OVER (PARTITION BY department_name, day ORDER BY i) - 1 AS turn
+           FROM staff, range(7) AS d(day) WHERE day NOT IN (i * 2 % 7, (i * 2 + 1) % 7)),
+     p AS (SELECT w.employee_id, sr.department_name, d.day, sr.st, sr.en
+           FROM sr CROSS JOIN range(7) AS d(day)
+           LEFT JOIN w ON w.department_name = sr.department_name AND w.day = d.day AND (w.turn + w.day) % sr.n = sr.k)
+SELECT employee_id, department_name, CAST(DATE '{d}' + INTERVAL (8 - isodow(DATE '{d}') + day) DAY AS DATE) AS shift_date,
+       st AS start_time, en AS end_time, if(employee_id IS NULL, 'Uncovered', 'Scheduled') AS status
+FROM p
 """.replace("{d}", SNAPSHOT_AS_OF[:10])

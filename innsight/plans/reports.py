@@ -64,19 +64,17 @@ def room_availability(spark: SparkSession, source, as_of=SNAPSHOT_AS_OF) -> Data
 
 
 ROOM_AVAILABILITY_SQL = """
-WITH res AS (SELECT DISTINCT * FROM reservations)
-SELECT r.room_id, r.room_number, r.floor, t.type_name, t.base_price, t.capacity, r.status,
-  CASE WHEN lower(trim(r.status)) IN ('maintenance','cleaning') THEN 'Not Available'
-       WHEN EXISTS (SELECT 1 FROM res x WHERE x.room_id = r.room_id
-                    AND lower(trim(x.status)) IN ('confirmed','checkedin')
-                    AND CAST(x.check_in_date AS TIMESTAMP) <= TIMESTAMP '{as_of}'
-                    AND TIMESTAMP '{as_of}' <= CAST(x.check_out_date AS TIMESTAMP)) THEN 'Occupied'
-       ELSE 'Available' END AS availability,
-  (SELECT count(*) FROM res x WHERE x.room_id = r.room_id
-     AND lower(trim(x.status)) IN ('confirmed','pending')
-     AND CAST(x.check_in_date AS TIMESTAMP) > TIMESTAMP '{as_of}') AS upcoming
-FROM rooms r JOIN room_types t ON t.type_id = r.type_id
-WHERE r.is_active
+WITH stays AS (SELECT DISTINCT reservation_id, room_id, lower(trim(status)) AS s, CAST(check_in_date AS TIMESTAMP) AS starts,
+                      CAST(check_out_date AS TIMESTAMP) AS ends FROM reservations),
+     booked AS (SELECT room_id, count(*) FILTER (WHERE s <> 'pending' AND TIMESTAMP '{as_of}' BETWEEN starts AND ends) AS guests,
+                       count(*) FILTER (WHERE s <> 'checkedin' AND starts > TIMESTAMP '{as_of}') AS later
+                FROM stays WHERE s IN ('pending', 'confirmed', 'checkedin') GROUP BY room_id),
+     listed AS (SELECT m.*, coalesce(guests, 0) AS guests, coalesce(later, 0) AS later
+                FROM rooms m LEFT JOIN booked USING (room_id) WHERE is_active)
+SELECT room_id, room_number, floor, type_name, base_price, capacity, status,
+       CASE WHEN coalesce(lower(trim(status)), '') IN ('cleaning', 'maintenance') THEN 'Not Available'
+            ELSE if(guests > 0, 'Occupied', 'Available') END AS availability, later AS upcoming
+FROM listed JOIN (SELECT type_id, type_name, base_price, capacity FROM room_types) USING (type_id)
 """.format(as_of=SNAPSHOT_AS_OF)
 
 
@@ -522,12 +520,15 @@ def employee_performance(spark: SparkSession, source) -> DataFrame:
 
 
 EMPLOYEE_PERFORMANCE_SQL = """
-WITH sh AS (SELECT DISTINCT * FROM employee_shifts)
-SELECT e.employee_id, e.first_name || ' ' || e.last_name AS full_name, e.department_name,
-  (SELECT count(*) FROM sh WHERE sh.employee_id = e.employee_id) AS total_shifts,
-  (SELECT count(*) FROM sh WHERE sh.employee_id = e.employee_id AND sh.status = 'Completed') AS completed_shifts,
-  (SELECT count(*) FROM maintenance_requests m WHERE m.assigned_to = e.employee_id AND m.status = 'Completed') AS tasks_done
-FROM employees e WHERE e.is_active
+WITH work AS (SELECT DISTINCT employee_id, 'shift' AS kind, shift_id AS id, status FROM employee_shifts
+              UNION ALL SELECT assigned_to, 'task', request_id, status FROM maintenance_requests),
+     done AS (SELECT employee_id, sum(CASE kind WHEN 'shift' THEN 1 ELSE 0 END) AS shifts,
+                     count(*) FILTER (WHERE kind = 'shift' AND status = 'Completed') AS worked,
+                     count(*) FILTER (WHERE kind = 'task' AND status = 'Completed') AS tasks
+              FROM work GROUP BY employee_id)
+SELECT employee_id, concat(first_name, ' ', last_name) AS full_name, department_name, coalesce(shifts, 0) AS total_shifts,
+       coalesce(worked, 0) AS completed_shifts, coalesce(tasks, 0) AS tasks_done
+FROM (FROM employees WHERE is_active) LEFT JOIN done USING (employee_id)
 """
 
 

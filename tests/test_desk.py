@@ -135,8 +135,9 @@ def test_weekly_shift_plan_rotates(spark, sf_dir):
     plan = desk.weekly_shift_plan(spark, sf_dir).collect()
     per_emp = defaultdict(list)
     for r in plan:
-        per_emp[r.employee_id].append(r)
-    assert per_emp and all(len(v) == 7 for v in per_emp.values())
+        if r.status == "Scheduled":
+            per_emp[r.employee_id].append(r)
+    assert per_emp and all(len(v) == len({r.shift_date for r in v}) == 5 for v in per_emp.values())
     assert len({r.shift_date for r in plan}) == 7 and min(r.shift_date for r in plan).weekday() == 0
 
 

@@ -141,4 +141,5 @@ def test_shift_plan_covers_departments_without_recent_shifts(spark):
             {"shift_id": i, "employee_id": i, "shift_date": d, "start_time": "08:00", "end_time": "16:00"} for i, d in shifts]),
     }
     plan = desk.weekly_shift_plan(spark, source).collect()
-    assert sorted(r.employee_id for r in plan) == [1] * 7 + [2] * 7 + [3] * 7
+    assert sorted(r.employee_id for r in plan if r.status == "Scheduled") == [1] * 5 + [2] * 5 + [3] * 5
+    assert sorted(r.department_name for r in plan if r.status == "Uncovered") == ["Kitchen"] * 2 + ["Pool"] * 2 + ["Spa"] * 2

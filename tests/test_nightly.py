@@ -107,3 +107,20 @@ def test_cleaning_loads_write_both_tables(spark, odd_dir, tmp_path):
         assert sizes == [(whole.count() - bad, bad)] * 2
     out = str(tmp_path / "rules")
     assert quality.write_rule_quarantine(spark, odd_dir, out).count() == quality.check_rule_violations(spark, odd_dir).count()
+
+
+@pytest.mark.parametrize("people", [1, 3, 7, 23])
+def test_a_week_with_days_off(spark, people):
+    times = [("07:00", "15:00"), ("15:00", "23:00"), ("23:00", "07:00")]
+    source = {"employees": frame(spark, "employees", [
+                  {"employee_id": i, "department_name": "Security", "is_active": True} for i in range(people)]),
+              "employee_shifts": frame(spark, "employee_shifts", [
+                  {"shift_id": i, "employee_id": 0, "start_time": a, "end_time": b} for i, (a, b) in enumerate(times)])}
+    plan = desk.weekly_shift_plan(spark, source).collect()
+    for i in range(people):
+        assert len({r.shift_date for r in plan if r.employee_id == i}) == len([r for r in plan if r.employee_id == i]) == 5
+    for day in {r.shift_date for r in plan}:
+        rows = [r for r in plan if r.shift_date == day]
+        staffed = {s: sum(r.employee_id is not None for r in rows if (r.start_time, r.end_time) == s) for s in times}
+        assert max(staffed.values()) - min(staffed.values()) <= 1
+        assert sum(r.status == "Uncovered" for r in rows) == sum(n == 0 for n in staffed.values())
