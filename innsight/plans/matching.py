@@ -61,12 +61,14 @@ def match_registration_cards(spark: SparkSession, source, most: int = 2) -> Data
     return cards.join(same.unionByName(nearest), "email").select("card_id", "customer_id", "distance")
 
 
-#: For tables small enough to compare all pairs; this distance counts bytes, so it suits plain letters.
+#: For tables small enough to compare all pairs. The distance there counts bytes, so accented letters become capitals first.
 MATCH_REGISTRATION_CARDS_SQL = """
-WITH k AS (SELECT DISTINCT card_id, lower(trim(email, E' \\t\\n\\r')) AS email FROM registration_cards),
-     u AS (SELECT customer_id, lower(trim(email, E' \\t\\n\\r')) AS email FROM customers),
-     d AS (SELECT card_id, customer_id, CAST(levenshtein(k.email, u.email) AS INT) AS distance FROM k JOIN u
-           ON k.email <> '' AND u.email <> '' AND abs(length(k.email) - length(u.email)) <= 2)
+WITH k AS (SELECT DISTINCT card_id, lower(trim(email, E' \\t\\n\\r')) AS typed FROM registration_cards),
+     u AS (SELECT customer_id, lower(trim(email, E' \\t\\n\\r')) AS known FROM customers),
+     t AS (SELECT 'áàâäãåéèêëíìîïóòôöõúùûüçñưề' AS accented, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ!' AS plain),
+     d AS (SELECT card_id, customer_id, CAST(levenshtein(translate(typed, accented, plain), translate(known, accented, plain)) AS INT)
+             AS distance
+           FROM k JOIN u ON typed <> '' AND known <> '' AND abs(length(typed) - length(known)) <= 2 CROSS JOIN t)
 SELECT card_id, arg_min(customer_id, distance * 1000000000 + customer_id) AS customer_id, min(distance) AS distance
 FROM d WHERE distance <= 2 GROUP BY card_id
 """
