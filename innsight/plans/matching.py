@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from itertools import combinations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,38 +27,42 @@ def near_addresses(left: DataFrame, right: DataFrame, most: int = 2) -> DataFram
 
     Two texts within k edits become equal when up to k characters of each are deleted, and so do their
     beginnings. Pairs that share such a rest are found by one equal join; no address meets all others.
+    An address has over a hundred rests, which Spark's size estimate doesn't know of, so the join is told
+    to sort both sides: it would otherwise send the rests through the driver to every executor.
     """
-    def rests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            found = [(email, "".join(x for i, x in enumerate(email[:PREFIX]) if i not in gone))
-                     for email in rows["email"] for n in range(most + 1)
-                     for gone in combinations(range(min(PREFIX, len(email))), n)]
-            yield pd.DataFrame(found, columns=["email", "rest"]).drop_duplicates()
-
-    sides = [df.select("email").mapInPandas(rests, "email string, rest string")
-             .select(c("email").alias(name), F.xxhash64("rest").alias("rest"))
+    weights = np.random.default_rng(0).integers(1, 2**63, PREFIX, np.uint64)
+
+    @F.pandas_udf("array<long>")
+    def rests(emails: pd.Series) -> pd.Series:
+        letters = np.array([email[:PREFIX] for email in emails], f"U{PREFIX}").view(np.uint32).reshape(-1, PREFIX).astype(np.uint64)
+        hashes = [np.delete(letters, gone, axis=1) @ weights[:PREFIX - n]
+                  for n in range(most + 1) for gone in combinations(range(PREFIX), n)]
+        return pd.Series(list(np.stack(hashes, axis=1).view(np.int64)))
+
+    sides = [df.select(c("email").alias(name), F.explode(F.array_distinct(rests("email"))).alias("rest"))
              for df, name in ((left, "left_email"), (right, "right_email"))]
-    return sides[0].join(sides[1], "rest").select("left_email", "right_email").distinct()
+    return sides[0].hint("merge").join(sides[1], "rest").select("left_email", "right_email").distinct()
 
 
 def match_registration_cards(spark: SparkSession, source, most: int = 2) -> DataFrame:
     """The customer behind each hand-typed card: the one whose e-mail is nearest, within ``most`` typing errors.
 
-    Each address is matched once, however many cards or customers have it.
+    Each address is matched once, however many cards or customers have it. Cards are as many as guests,
+    so no join sends them whole to every executor.
     """
     t = tables(spark, source)
     cards = t.once("registration_cards").select("card_id", email_key(c("email")).alias("email")).filter("email IS NOT NULL")
     known = (t.customers.select(email_key(c("email")).alias("email"), "customer_id").filter("email IS NOT NULL")
              .groupBy("email").agg(F.min("customer_id").alias("customer_id")))
-    typed = cards.select("email").distinct()
+    typed = cards.select("email").distinct().hint("merge")
     same = typed.join(known, "email").select("email", "customer_id", F.lit(0).alias("distance"))
     near = near_addresses(typed.join(known, "email", "left_anti"), known, most)
     distance = F.levenshtein("left_email", "right_email", most)
-    nearest = (near.withColumn("distance", distance).filter(c("distance") >= 0)
+    nearest = (near.withColumn("distance", distance).filter(c("distance") >= 0).hint("merge")
                .join(known.withColumnRenamed("email", "right_email"), "right_email")
                .groupBy(c("left_email").alias("email")).agg(F.min(F.struct("distance", "customer_id")).alias("best"))
                .select("email", "best.customer_id", "best.distance"))
-    return cards.join(same.unionByName(nearest), "email").select("card_id", "customer_id", "distance")
+    return cards.hint("merge").join(same.unionByName(nearest), "email").select("card_id", "customer_id", "distance")
 
 
 #: For tables small enough to compare all pairs. The distance there counts bytes, so accented letters become capitals first.

@@ -92,6 +92,12 @@ def test_no_near_address_is_missed(spark):
     assert got == {i: b for i, b in best.items() if b[0] <= 2}
 
 
+def test_addresses_are_not_broadcast(spark, folder):
+    """Spark takes their hundreds of keys for a small table."""
+    plan = matching.match_registration_cards(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def fewest_moves(nights, usable):
     """Legs of the best plan, night by night; None if a night has no room."""
     legs = {room: 1 for room in usable[nights[0]]}
