@@ -22,24 +22,33 @@ def email_key(email: Column) -> Column:
     return F.nullif(F.lower(R.stripped(email)), F.lit(""))
 
 
-def near_addresses(left: DataFrame, right: DataFrame, most: int = 2) -> DataFrame:
-    """(left_email, right_email) for all pairs of addresses within ``most`` edits, and perhaps some others.
+def address_rests(addresses: DataFrame, most: int = 2) -> DataFrame:
+    """(email, rest) for each text left when ``most`` of the address's first letters are deleted, as a hash.
 
-    Two texts within k edits become equal when up to k characters of each are deleted, and so do their
-    beginnings. Pairs that share such a rest are found by one equal join; no address meets all others.
-    An address has over a hundred rests, which Spark's size estimate doesn't know of, so the join is told
-    to sort both sides: it would otherwise send the rests through the driver to every executor.
+    A hash of 40 bits takes less room in a shuffle than one of 64, and the few rests that share one by chance
+    only mean another pair to compare.
     """
-    weights = np.random.default_rng(0).integers(1, 2**63, PREFIX, np.uint64)
+    weights = np.random.default_rng(0).integers(1, 2**63, PREFIX - most, np.uint64)
 
     @F.pandas_udf("array<long>")
     def rests(emails: pd.Series) -> pd.Series:
         letters = np.array([email[:PREFIX] for email in emails], f"U{PREFIX}").view(np.uint32).reshape(-1, PREFIX).astype(np.uint64)
-        hashes = [np.delete(letters, gone, axis=1) @ weights[:PREFIX - n]
-                  for n in range(most + 1) for gone in combinations(range(PREFIX), n)]
-        return pd.Series(list(np.stack(hashes, axis=1).view(np.int64)))
+        hashes = [np.delete(letters, gone, axis=1) @ weights for gone in combinations(range(PREFIX), most)]
+        return pd.Series(list((np.stack(hashes, axis=1) >> 24).view(np.int64)))
+
+    return addresses.select("email", F.explode(F.array_distinct(rests("email"))).alias("rest"))
+
 
-    sides = [df.select(c("email").alias(name), F.explode(F.array_distinct(rests("email"))).alias("rest"))
+def near_addresses(left: DataFrame, right: DataFrame, most: int = 2) -> DataFrame:
+    """(left_email, right_email) for all pairs of addresses within ``most`` edits, and perhaps some others.
+
+    Two texts within k edits become equal when up to k characters of each are deleted. Their beginnings do when
+    exactly k are, as letters at the end can go where fewer edits fall. Pairs that share such a rest are found by
+    one equal join; no address meets all others.
+    An address has over a hundred rests, which Spark's size estimate doesn't know of, so the join is told
+    to sort both sides: it would otherwise send the rests through the driver to every executor.
+    """
+    sides = [address_rests(df, most).withColumnRenamed("email", name)
              for df, name in ((left, "left_email"), (right, "right_email"))]
     return sides[0].hint("merge").join(sides[1], "rest").select("left_email", "right_email").distinct()
 

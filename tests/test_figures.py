@@ -92,6 +92,18 @@ def test_no_near_address_is_missed(spark):
     assert got == {i: b for i, b in best.items() if b[0] <= 2}
 
 
+def test_an_address_has_one_rest_per_pair_of_letters(spark):
+    """Made-up addresses: long ones, a short one, and one whose rests partly agree."""
+    emails = ["abcdefghijklmnopqrstuvwxyz", "abcdefghijklmnop", "é@b.test", "aabbccddeeffgghh"]
+    rests = {}
+    for r in matching.address_rests(spark.createDataFrame([(e,) for e in emails], "email string")).collect():
+        rests.setdefault(r.email, []).append(r.rest)
+    texts = {e: {"".join(x for i, x in enumerate(e[:16].ljust(16, "\0")) if i not in (a, b)) for b in range(16) for a in range(b)}
+             for e in emails}
+    assert {e: len(found) for e, found in rests.items()} == {e: len(t) for e, t in texts.items()}
+    assert len(texts[emails[0]]) == 120 and set(rests[emails[0]]) == set(rests[emails[1]])
+
+
 def test_addresses_are_not_broadcast(spark, folder):
     """Spark takes their hundreds of keys for a small table."""
     plan = matching.match_registration_cards(spark, folder)._jdf.queryExecution().executedPlan().toString()
