@@ -65,9 +65,10 @@ def services_outside_stays_of(usages: DataFrame, reservations: DataFrame) -> Dat
     day = F.to_date("used_date")
     reason = (F.when(c("_stay").isNull(), "unknown_reservation").when(~c("_arrived"), "never_checked_in")
               .when(day < c("_first"), "before_stay").when(day > c("_last"), "after_stay"))
-    return (usages.dropDuplicates(["usage_id"]).join(stays, c("reservation_id") == c("_stay"), "left")
+    # Few usages have a reason, so copies are dropped after the join, and in other tasks: its own sort both sides already.
+    return (usages.join(stays, c("reservation_id") == c("_stay"), "left")
             .select("usage_id", "reservation_id", "service_id", "used_date", "total_price", reason.alias("reason"))
-            .filter(c("reason").isNotNull()))
+            .filter(c("reason").isNotNull()).repartition("usage_id").dropDuplicates(["usage_id"]))
 
 
 def services_outside_stays(spark: SparkSession, source) -> DataFrame:

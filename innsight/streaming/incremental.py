@@ -14,7 +14,7 @@ instead of adding to it.
 * ``KeyedRecompute`` - outputs where a late row changes earlier results (the
   current image of an entity, an audit row's previous image, a status
   history): each batch is landed by key, and the batch function is re-run over
-  everything landed for the keys that the batch holds. The result therefore
+  it and everything landed before for the keys that it holds. The result therefore
   equals the batch function over all rows received so far, however the
   stream was cut into batches or restarted.
 """
@@ -139,36 +139,51 @@ class KeyedRecompute:
         return os.path.join(self.out_dir, name, f"batch_id={batch_id}")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         bucket = F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
+        # Two writes and the result read the rows: kept for the length of this call only.
         rows = batch.filter(F.col(self.key).isNotNull()).withColumn("bucket", bucket).persist()
         try:
-            touched = sorted(r[0] for r in rows.select("bucket").distinct().collect())
             (rows.withColumn("batch_id", F.lit(batch_id)).hint("rebalance", "bucket")
              .sortWithinPartitions("bucket", "batch_id", self.key)
              .write.mode("overwrite").options(**DYNAMIC).partitionBy("bucket", "batch_id").parquet(self.landed))
-            keys = self._of_batch("keys", batch_id)
-            rows.select(self.key).distinct().write.mode("overwrite").parquet(keys)
-            none = rows.limit(0).drop("bucket")
+            rows.select(self.key).distinct().write.mode("overwrite").parquet(self._of_batch("keys", batch_id))
+            history = rows.drop("bucket")
+            earlier = self._landed_by_others(rows, batch_id)
+            if earlier is not None:
+                history = history.unionByName(earlier.select(*history.columns))
+            self.derive(history).write.mode("overwrite").parquet(self._of_batch("result", batch_id))
         finally:
             rows.unpersist()
+
+    def _batches(self, spark: SparkSession) -> list[int]:
+        """The ids of the batches that wrote their keys, in order."""
+        fs, root = _fs(spark, os.path.join(self.out_dir, "keys"))
+        return sorted(int(st.getPath().getName().removeprefix("batch_id=")) for st in fs.listStatus(root) if st.isDirectory())
+
+    def _landed_by_others(self, rows: DataFrame, batch_id: int) -> DataFrame | None:
+        """What other batches landed for the keys of this one; None if there can't be any."""
+        spark = rows.sparkSession
+        if self._batches(spark) == [batch_id]:
+            return None
+        touched = [r[0] for r in rows.select("bucket").distinct().collect()]
         landed = _read_partitions(spark, self.landed, "bucket", touched)
-        history = none
-        if landed is not None:
-            keys = spark.read.parquet(keys)
-            few = [r[0] for r in keys.limit(PUSHED_KEYS + 1).collect()]
-            if len(few) <= PUSHED_KEYS:
-                landed = landed.filter(F.col(self.key).isin(few))
-            history = landed.join(keys, self.key, "left_semi").select(*none.columns)
-        self.derive(history).write.mode("overwrite").parquet(self._of_batch("result", batch_id))
+        if landed is None:
+            return None
+        landed = landed.filter(F.col("batch_id") != batch_id)
+        keys = spark.read.parquet(self._of_batch("keys", batch_id))
+        few = [r[0] for r in keys.limit(PUSHED_KEYS + 1).collect()]
+        if len(few) <= PUSHED_KEYS:
+            landed = landed.filter(F.col(self.key).isin(few))
+        return landed.join(keys, self.key, "left_semi")
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The current result."""
-        last = (spark.read.parquet(os.path.join(self.out_dir, "keys")).groupBy(F.col(self.key).alias("_key"))
-                .agg(F.max("batch_id").alias("_batch")))
+        """The current result. The keys of the first batch replace nothing, so they aren't read."""
         result = spark.read.parquet(os.path.join(self.out_dir, "result"))
-        return result.join(last, (F.col(self.result_key) == F.col("_key")) & (F.col("batch_id") == F.col("_batch"))).drop(
-            "_key", "_batch", "batch_id")
+        later = _read_partitions(spark, os.path.join(self.out_dir, "keys"), "batch_id", self._batches(spark)[1:])
+        if later is not None:
+            last = later.groupBy(F.col(self.key).alias("_key")).agg(F.max("batch_id").alias("_batch"))
+            result = result.join(last, (F.col(self.result_key) == F.col("_key")) & (F.col("batch_id") < F.col("_batch")), "left_anti")
+        return result.drop("batch_id")
 
 
 def run_until_caught_up(stream: DataFrame, handler, checkpoint: str, name: str | None = None) -> None:

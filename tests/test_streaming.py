@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import random
 import tempfile
@@ -17,6 +18,7 @@ from innsight.streaming import jobs
 from innsight.streaming.incremental import KeyedRecompute, append_new, read_appended
 from tests.compare import assert_same_rows, spark_rows
 from tests.conftest import duck_for
+from tests.test_history import frame
 
 STREAM_VS_BATCH = [
     (jobs.apply_reservation_changes, ch.apply_reservation_changes),
@@ -168,3 +170,34 @@ def test_a_batch_reads_and_writes_only_its_keys(spark):
     assert seen == [list(range(1, 9)), [3, 3], [4, 4], [4, 4], []]
     assert spark.read.parquet(f"{job.out_dir}/result/batch_id=1").count() == 1
     assert {r.k: r.total for r in job.read(spark).collect()} == {1: 1, 2: 2, 3: 13, 5: 5, 6: 6, 7: 7, 8: 8}
+
+
+def test_landed_rows_are_read_back_only_for_later_batches(spark):
+    """Rows without a key are left out, repeated ones count each time."""
+    read = []
+
+    def totals(rows):
+        read.append(any("/landed/" in f for f in rows.inputFiles()))
+        return rows.groupBy("k").agg(F.sum("v").alias("total"))
+
+    job = KeyedRecompute(tempfile.mkdtemp(prefix="keyed-"), "k", totals, "k", buckets=2)
+    frame = lambda rows: spark.createDataFrame(rows, "k long, v long")
+    job(frame([(1, 1), (1, 1), (2, 5), (None, 7)]), 0)
+    assert {r.k: r.total for r in job.read(spark).collect()} == {1: 2, 2: 5}
+    assert not any("/keys/" in f for f in job.read(spark).inputFiles())
+    job(frame([(1, None), (1, 4), (None, 7)]), 1)
+    assert {r.k: r.total for r in job.read(spark).collect()} == {1: 6, 2: 5}
+    assert read == [False, True]
+
+
+def test_services_outside_stays_with_copies_and_gaps(spark):
+    """Made-up usages: delivered twice, without a date, without a reservation, and of a stay that is delivered twice."""
+    at = lambda day: dt.datetime(2025, 3, day, 12)
+    usages = frame(spark, "services_used", [
+        {"usage_id": 1, "reservation_id": 1, "used_date": at(9)}, {"usage_id": 1, "reservation_id": 1, "used_date": at(9)},
+        {"usage_id": 2, "reservation_id": 1, "used_date": at(2)}, {"usage_id": 3, "reservation_id": 1},
+        {"usage_id": 4, "used_date": at(2)}, {"usage_id": 5, "reservation_id": 2}, {"usage_id": 5, "reservation_id": 2}])
+    stay = {"check_in_date": dt.date(2025, 3, 1), "check_out_date": dt.date(2025, 3, 4)}
+    stays = frame(spark, "reservations", [{"reservation_id": 1, "status": " checkedOUT ", **stay}] * 2 + [{"reservation_id": 2, **stay}])
+    got = sorted((r.usage_id, r.reason) for r in live.services_outside_stays_of(usages, stays).collect())
+    assert got == [(1, "after_stay"), (4, "unknown_reservation"), (5, "never_checked_in")]
