ingest_service_usage: an extract is checked once for the clean table and the quarantine

Symptom: ingest_service_usage shuffled 338 MB and read 4.44 million rows to load 1.29 million usages.
Evidence: the clean table and the quarantine are two writes, and each read the extract, dropped the repeats and looked up reservations and services anew, which shuffled 139 MB a second time.
Fix: the checked rows are kept on disk until both tables are written; no table is broadcast that wasn't before. The loads of reservations and payments write the same way.
Effect: at 1 GB of input CPU 568 -> 583 s, shuffle 3.34 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.67 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 2179 -> 1605 s, shuffle 20.28 -> 11.89 GB, spill 0.00 -> 0.00 GB, read 6.23 -> 10.04 GB, longest task 22 -> 15 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 576 -> 545 s, shuffle 3.32 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.68 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 471 -> 471 MB.

@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -374,10 +375,15 @@ def write_split(classified: DataFrame, out_dir: str, month_of: Column) -> DataFr
 
     Overwrites both tables, so rerunning on the same input leaves the same tables.
     """
-    clean = classified.filter(c("reason").isNull()).drop("reason")
-    (clean.withColumn("month", F.date_format(month_of, "yyyy-MM")).hint("rebalance", "month")
-     .write.mode("overwrite").partitionBy("month").parquet(f"{out_dir}/clean"))
-    classified.filter(c("reason").isNotNull()).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    # Both writes take their rows from one pass, kept for the length of this call: on disk, as extracts may exceed memory.
+    rows = classified.persist(StorageLevel.DISK_ONLY)
+    try:
+        clean = rows.filter(c("reason").isNull()).drop("reason")
+        (clean.withColumn("month", F.date_format(month_of, "yyyy-MM")).hint("rebalance", "month")
+         .write.mode("overwrite").partitionBy("month").parquet(f"{out_dir}/clean"))
+        rows.filter(c("reason").isNotNull()).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    finally:
+        rows.unpersist()
     return classified.sparkSession.read.schema(clean.schema).parquet(f"{out_dir}/clean").select(*clean.columns)
 
 

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import random
 import tempfile
+from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from innsight.plans import quality as qa
 from tests.compare import assert_same_rows
 from tests.conftest import duck_for
+from tests.test_history import frame
 
 CASES = [
     (qa.key_violations, qa.KEY_VIOLATIONS_SQL),
@@ -42,3 +47,25 @@ def test_cleaning_load_is_repeatable(spark, odd_dir):
     assert sorted(spark.read.parquet(f"{out}/clean").collect()) == first
     total = qa.classify_payments(spark, odd_dir).count()
     assert len(first) + spark.read.parquet(f"{out}/quarantine").count() == total
+
+
+def test_clean_and_quarantined_rows_come_from_one_pass(spark):
+    """A check with another answer each time still puts each row into exactly one of the tables."""
+    toss = F.udf(lambda: random.choice([None, "tails"]), "string").asNondeterministic()
+    out = tempfile.mkdtemp(prefix="split-")
+    clean = qa.write_split(spark.range(500).withColumn("reason", toss()), out, F.lit(dt.date(2025, 1, 1)))
+    assert sorted(r.id for r in clean.union(spark.read.parquet(f"{out}/quarantine").select("id")).collect()) == list(range(500))
+
+
+def test_usage_load_with_copies_and_gaps(spark):
+    """Made-up usages: one delivered twice, and some without a date, a reservation or a price."""
+    good = {"reservation_id": 1, "service_id": 1, "quantity": 2, "unit_price": Decimal(3), "total_price": Decimal(6),
+            "used_date": dt.datetime(2025, 1, 2), "status": "Completed"}
+    rows = [{}, {}, {"used_date": None}, {"reservation_id": None}, {"service_id": 9}, {"total_price": None}, {"total_price": Decimal(7)}]
+    source = {"services_used": frame(spark, "services_used", [{"usage_id": max(i, 1), **good, **x} for i, x in enumerate(rows)]),
+              "reservations": frame(spark, "reservations", [{"reservation_id": 1}, {"reservation_id": 1}]),
+              "services": frame(spark, "services", [{"service_id": 1}])}
+    out = tempfile.mkdtemp(prefix="load-")
+    assert sorted(r.usage_id for r in qa.load_service_usage(spark, source, out).collect()) == [1, 2, 5]
+    assert sorted((r.usage_id, r.reason) for r in spark.read.parquet(f"{out}/quarantine").collect()) == [
+        (3, "unknown_reservation"), (4, "unknown_service"), (6, "bad_total")]
